@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
 
@@ -41,7 +42,14 @@ def upsert(spark: SparkSession, path: str, changed_keys: DataFrame, new_rows: Da
     lead = keys[0]
     changed = changed_keys.select(*keys).distinct().withColumn("bucket", bucket_of(lead, n_buckets))
     buckets = changed.select("bucket").distinct()
-    current = spark.read.parquet(path)
+    schema = T.StructType([f for f in new_rows.schema.fields if f.name != "bucket"]
+                          + [T.StructField("bucket", T.IntegerType())])
+    try:
+        current = spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        current = spark.createDataFrame([], schema)
     kept = (current.join(F.broadcast(buckets), "bucket", "left_semi")
             .join(changed.drop("bucket"), keys, "left_anti"))
     fresh = new_rows.withColumn("bucket", bucket_of(lead, n_buckets))
