@@ -63,7 +63,7 @@ def mutual_reachability_tree_weight(spark: SparkSession, base_dir: str) -> DataF
     if n <= 1:
         return spark.createDataFrame([(n, 0, 0.0)], "n_points long, n_edges long, total_weight double")
     cored = density.core_distances(pts, n, MIN_CLUSTER_SIZE).select("shop_id", "vector", "core_distance")
-    mst = minimum_spanning_tree(cored, n)
+    mst = minimum_spanning_tree(spark, cored, n, new_run_dir(spark, "mst"))
     return mst.agg(F.lit(n).cast("bigint").alias("n_points"), F.count(F.lit(1)).alias("n_edges"),
                    F.coalesce(F.sum("weight"), F.lit(0.0)).alias("total_weight"))
 

@@ -43,19 +43,20 @@ def brute_core(x, ms):
     return np.sort(d, axis=1)[:, min(ms, len(x) - 1) - 1]
 
 
-def test_fixture_core_distances_and_tree_weight(spark):
+def test_fixture_core_distances_and_tree_weight(spark, tmp_path):
     pts = points_df(spark, LINE)
     cored = density.core_distances(pts, 9, 2).orderBy("shop_id").collect()
     assert [r["core_distance"] for r in cored] == [2, 1, 1, 2, 2, 1, 1, 2, 38]
     assert [r["predict_core"] for r in cored] == [1, 1, 1, 1, 1, 1, 1, 1, 37]
-    mst = minimum_spanning_tree(density.core_distances(pts, 9, 2), 9, block_rows=2).collect()
+    mst = minimum_spanning_tree(spark, density.core_distances(pts, 9, 2), 9, str(tmp_path / "mst"),
+                                block_rows=2, band_edges=3).collect()
     assert len(mst) == 8
     assert sorted(r["weight"] for r in mst) == [1, 1, 2, 2, 2, 2, 17, 38]
 
 
 def test_fixture_labels_and_prediction(spark, tmp_path):
     pts = points_df(spark, LINE)
-    model = density.fit(spark, pts, 3, str(tmp_path / "m"), min_samples=2, block_rows=4)
+    model = density.fit(spark, pts, 3, str(tmp_path / "m"), min_samples=2, block_rows=4, band_edges=2)
     labels = dict((r["shop_id"], r["cluster"]) for r in model.labels().collect())
     assert [labels[i] for i in range(9)] == [0, 0, 0, 0, 1, 1, 1, 1, -1]
     tree = {r["node"]: r for r in model.clusters.collect()}
@@ -88,7 +89,7 @@ def test_identical_points_and_tiny_inputs(spark, tmp_path):
 
 
 @pytest.mark.parametrize("block_rows", [7, 40, 4096])
-def test_knn_core_and_tree_match_brute_force(spark, block_rows):
+def test_knn_core_and_tree_match_brute_force(spark, block_rows, tmp_path):
     rng = np.random.default_rng(4)
     x = np.vstack([rng.normal(size=(60, 3)), rng.normal(size=(40, 3)) + 6, np.repeat(x0 := rng.normal(size=(1, 3)), 3, 0)])
     n = len(x)
@@ -102,7 +103,8 @@ def test_knn_core_and_tree_match_brute_force(spark, block_rows):
     core = dict((r["shop_id"], r["core_distance"]) for r in cored.collect())
     ref_core = brute_core(x, 4)
     assert np.allclose([core[i] for i in range(n)], ref_core, atol=1e-12)
-    mst = minimum_spanning_tree(cored, n, block_rows=block_rows).collect()
+    mst = minimum_spanning_tree(spark, cored, n, str(tmp_path / "mst"), block_rows=block_rows,
+                                band_edges=50).collect()
     assert len(mst) == n - 1
     assert abs(sum(r["weight"] for r in mst) - brute_mst_weight(x, ref_core)) < 1e-9
 
@@ -149,3 +151,32 @@ def test_segment_embeddings_end_to_end(spark):
     assert all(0.0 <= r["strength"] <= 1.0 for r in out)
     assert all(size >= 50 for c, size in
                ((c, sum(1 for v in fit.values() if v == c)) for c in set(fit.values()) if c >= 0))
+
+
+@pytest.mark.parametrize("band_edges", [37, 10_000])
+def test_banded_hierarchy_matches_single_machine_reference(spark, tmp_path, band_edges):
+    from tests.hdbscan_reference import condense
+    rng = np.random.default_rng(12)
+    x = np.vstack([rng.normal(size=(80, 2)), rng.normal(size=(60, 2)) * 0.5 + 5, rng.normal(size=(40, 2)) + [0, 8],
+                   rng.uniform(-10, 15, size=(20, 2))])
+    n = len(x)
+    model = density.fit(spark, points_df(spark, x), 15, str(tmp_path / "m"), min_samples=5, block_rows=60,
+                        band_edges=band_edges)
+    mst = spark.read.parquet(str(tmp_path / "m" / "mst")).collect()
+    u = np.array([r["u"] for r in mst])
+    v = np.array([r["v"] for r in mst])
+    w = np.array([r["weight"] for r in mst])
+    prow, crow = condense(u, v, w, np.arange(n), 15)
+    ref = {pid: label for pid, _, _, label in prow}
+    ref_lam = {pid: lam for pid, _, lam, _ in prow}
+    got = {r["shop_id"]: (r["label"], r["leave_lambda"]) for r in model.points.collect()}
+    pairs = {}
+    for i in range(n):
+        assert abs(got[i][1] - ref_lam[i]) < 1e-12
+        pairs.setdefault(ref[i], set()).add(got[i][0])
+    assert all(len(s) == 1 for s in pairs.values())
+    assert pairs.get(-1, {-1}) == {-1}
+    assert len({next(iter(s)) for s in pairs.values()}) == len(pairs)
+    ref_stab = sorted(round(c[5], 9) for c in crow if c[6])
+    got_stab = sorted(round(r["stability"], 9) for r in model.clusters.collect() if r["selected"])
+    assert ref_stab == got_stab
