@@ -137,16 +137,75 @@ def growth_and_activity(growth: DataFrame) -> DataFrame:
     )
 
 
+def array_median(arr: Column) -> Column:
+    """Median of the non-null values of an array (mean of the two middle ones for an even count)."""
+    vals = F.array_sort(F.filter(arr, lambda x: x.isNotNull()))
+    n = F.size(vals)
+    lo = F.floor((n + 1) / 2).cast("int")
+    hi = F.ceil((n + 1) / 2).cast("int")
+    return (F.when(n == 0, F.lit(None).cast("double"))
+            .when(lo == hi, F.element_at(vals, lo))
+            .otherwise((F.element_at(vals, lo) + F.element_at(vals, hi)) / F.lit(2.0)))
+
+
+def _growth_median(years: Column, field: str) -> Column:
+    """Median growth against the previous observed year, from yearly rows sorted by year."""
+    steps = F.when(F.size(years) >= 2, F.sequence(F.lit(1), F.size(years) - 1)).otherwise(
+        F.array().cast("array<int>"))
+    rates = F.transform(steps, lambda i: growth_rate(years[i][field], years[i - 1][field]))
+    return finite_or_zero(array_median(rates))
+
+
 def behaviour_table(valid: DataFrame) -> DataFrame:
     """All shops with usable rows: 29 features, the period-normalised entropy and activity.
 
-    One shuffle of pre-aggregated rows by (shop, year, month, product), one by
-    shop for the monthly table; the two shop-level branches share it.
+    One shuffle of pre-aggregated rows to the (shop, year, month) grain, one
+    of the small monthly table by shop, then a single per-shop aggregate: the
+    windows for the share and the yearly totals run inside the shop partition,
+    and the year-over-year medians come from the shop's yearly rows (one per
+    active year) sorted in an array. No join, no second scan.
     """
     monthly = by_shop(monthly_rollup(valid))
-    profile = monthly_profile(monthly)
-    growth = growth_and_activity(yoy_growth(yearly_rollup(monthly)))
-    return profile.join(growth, on="shop_id", how="inner")
+    q = F.col("monthly_sales_qty")
+    u = F.col("monthly_unique_products").cast("double")
+    m = F.col("month")
+    year_w = Window.partitionBy("shop_id", "year")
+    rows = (with_sales_share(monthly)
+            .withColumn("_yq", F.sum(q).over(year_w))
+            .withColumn("_yu", F.avg(u).over(year_w))
+            .withColumn("_first", F.row_number().over(year_w.orderBy("month")) == 1))
+    aggs = [F.avg(F.when(m == k, q)).alias(name) for k, name in zip(MONTHS, SALES_PROFILE)]
+    aggs += [F.avg(F.when(m == k, u)).alias(name) for k, name in zip(MONTHS, ASSORTMENT_PROFILE)]
+    aggs += [
+        F.avg(q).alias("_mean_q"), F.stddev_samp(q).alias("_std_q"),
+        F.avg(u).alias("_mean_u"), F.stddev_samp(u).alias("_std_u"),
+        F.sum(entropy_term(F.col("share"))).alias("_entropy_sum"),
+        # distinct calendar months as the popcount of a 12-bit mask: no distinct aggregate
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, month)"))).alias("_calendar_months"),
+        F.count(F.lit(1)).alias("_periods"),
+        F.array_sort(F.collect_list(F.when(F.col("_first"), F.struct(
+            F.col("year").alias("year"), F.col("_yq").alias("q"), F.col("_yu").alias("u"))))).alias("_years"),
+    ]
+    agg = rows.groupBy("shop_id").agg(*aggs)
+    k = F.col("_calendar_months")
+    n = F.col("_periods")
+    years = F.col("_years")
+    return agg.select(
+        "shop_id",
+        *[F.coalesce(round2(F.col(c)), F.lit(0.0)).alias(c) for c in SALES_PROFILE + ASSORTMENT_PROFILE],
+        F.when(F.col("_mean_q") > 0, F.col("_std_q") / F.col("_mean_q")).otherwise(F.lit(0.0))
+        .alias("cv_monthly_sales_qty"),
+        F.when(F.col("_mean_u") > 0, F.col("_std_u") / F.col("_mean_u")).otherwise(F.lit(0.0))
+        .alias("cv_monthly_unique_products"),
+        F.when(k <= 1, F.lit(0.0)).otherwise(F.col("_entropy_sum") / F.log(k.cast("double")))
+        .alias("monthly_sales_entropy"),
+        F.when(n <= 1, F.lit(0.0)).otherwise(F.col("_entropy_sum") / F.log(n.cast("double")))
+        .alias("entropy_by_period"),
+        _growth_median(years, "q").alias("median_yoy_sales_growth"),
+        _growth_median(years, "u").alias("median_yoy_spread_growth"),
+        n.cast("bigint").alias("total_active_months"),
+        (n / F.size(years)).cast("double").alias("avg_active_months_per_year"),
+    )
 
 
 def shop_features(valid: DataFrame, eligible_only: bool = False, min_tenure_years: float = 1,

@@ -15,7 +15,7 @@ from shopseg.operators import activity, features
 from shopseg.schemas import ASSORTMENT_PROFILE, FEATURES, FEATURES_SCHEMA, SALES_PROFILE
 from shopseg.session import new_run_dir
 from shopseg.sources import sales as sales_source
-from shopseg.sources.tables import read_sales, read_scaler_params
+from shopseg.sources.tables import read_sales, read_sales_csv, read_scaler_params, write_csv
 from shopseg.sources.sales import SALES_COLUMNS
 
 
@@ -162,7 +162,14 @@ def prepare_shop_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_features_csv(table: DataFrame, path: str) -> None:
     """CSV with a header; doubles keep every digit, nulls are written as empty fields."""
-    table.write.mode("overwrite").option("header", True).csv(path)
+    write_csv(table, path)
+
+
+def sales_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw sales history as CSV with a header and read it back with the explicit schema."""
+    run = new_run_dir(spark, "sales-csv")
+    write_csv(read_sales(spark, base_dir), f"{run}/sales_csv")
+    return read_sales_csv(spark, f"{run}/sales_csv")
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -369,6 +376,8 @@ STEADY_ESTABLISHED_SHOPS_SQL = (
     "FROM profile p JOIN medians m USING (shop_id) "
     "WHERE m.total_active_months >= 12 AND m.avg_active_months_per_year >= 6")
 
+SALES_CSV_ROUNDTRIP_SQL = "SELECT * FROM shop_sales"
+
 FEATURE_MATRIX_SQL = f"""
 WITH eligible AS ({PREPARE_SHOP_FEATURES_SQL}),
 long AS (SELECT * FROM eligible UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURES)})))

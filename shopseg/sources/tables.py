@@ -41,3 +41,19 @@ def read_scaler_params(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_encoder_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "encoder_weights", schemas.WEIGHTS_SCHEMA)
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A sales history delivered as CSV files with a header, typed by the declared schema.
+
+    Columns are bound by name from the header, so their order in the file does
+    not matter; values that do not parse become null and are then set aside
+    by the usual validation.
+    """
+    return (spark.read.schema(schemas.SALES_SCHEMA).option("header", True).option("enforceSchema", False)
+            .option("mode", "PERMISSIVE").csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV files with a header, replacing earlier output; doubles keep all digits, nulls are empty."""
+    df.write.mode("overwrite").option("header", True).csv(path)

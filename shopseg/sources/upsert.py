@@ -24,7 +24,7 @@ def bucket_of(key: str, n_buckets: int):
 
 def write_keyed(df: DataFrame, path: str, key: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the whole table."""
-    (df.withColumn("bucket", bucket_of(key, n_buckets)).write.mode("overwrite")
+    (df.withColumn("bucket", bucket_of(key, n_buckets)).repartition("bucket").write.mode("overwrite")
      .partitionBy("bucket").parquet(path))
 
 
@@ -56,5 +56,5 @@ def upsert(spark: SparkSession, path: str, changed_keys: DataFrame, new_rows: Da
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
