@@ -137,43 +137,44 @@ def growth_and_activity(growth: DataFrame) -> DataFrame:
     )
 
 
-def array_median(arr: Column) -> Column:
-    """Median of the non-null values of an array (mean of the two middle ones for an even count)."""
-    vals = F.array_sort(F.filter(arr, lambda x: x.isNotNull()))
-    n = F.size(vals)
-    lo = F.floor((n + 1) / 2).cast("int")
-    hi = F.ceil((n + 1) / 2).cast("int")
-    return (F.when(n == 0, F.lit(None).cast("double"))
-            .when(lo == hi, F.element_at(vals, lo))
-            .otherwise((F.element_at(vals, lo) + F.element_at(vals, hi)) / F.lit(2.0)))
-
-
-def _growth_median(years: Column, field: str) -> Column:
-    """Median growth against the previous observed year, from yearly rows sorted by year."""
-    steps = F.when(F.size(years) >= 2, F.sequence(F.lit(1), F.size(years) - 1)).otherwise(
-        F.array().cast("array<int>"))
-    rates = F.transform(steps, lambda i: growth_rate(years[i][field], years[i - 1][field]))
-    return finite_or_zero(array_median(rates))
+def _middle(rate: Column, shop_w: Window) -> Column:
+    """The rate on rows holding the middle value(s) of the shop's sorted non-null rates, else null."""
+    ranked = shop_w.orderBy(F.asc_nulls_last(rate))
+    rn = F.row_number().over(ranked)
+    cnt = F.count(rate).over(shop_w)
+    lo = F.floor((cnt + 1) / 2)
+    hi = F.ceil((cnt + 1) / 2)
+    return F.when(rate.isNotNull() & ((rn == lo) | (rn == hi)), rate)
 
 
 def behaviour_table(valid: DataFrame) -> DataFrame:
     """All shops with usable rows: 29 features, the period-normalised entropy and activity.
 
     One shuffle of pre-aggregated rows to the (shop, year, month) grain, one
-    of the small monthly table by shop, then a single per-shop aggregate: the
-    windows for the share and the yearly totals run inside the shop partition,
-    and the year-over-year medians come from the shop's yearly rows (one per
-    active year) sorted in an array. No join, no second scan.
+    of the small monthly table by shop, then everything runs inside the shop
+    partition: windows give the share, the yearly totals, the previous
+    observed year's totals and the middle growth rates, and one hash
+    aggregate per shop averages them (the mean of the middle values is the
+    median). One scan, no join.
     """
     monthly = by_shop(monthly_rollup(valid))
     q = F.col("monthly_sales_qty")
     u = F.col("monthly_unique_products").cast("double")
     m = F.col("month")
+    shop_w = Window.partitionBy("shop_id")
     year_w = Window.partitionBy("shop_id", "year")
+    first = F.row_number().over(year_w.orderBy("month")) == 1
     rows = (with_sales_share(monthly)
-            .withColumn("_yq", F.sum(q).over(year_w))
-            .withColumn("_yu", F.avg(u).over(year_w))
-            .withColumn("_first", F.row_number().over(year_w.orderBy("month")) == 1))
+            .withColumn("_first", first)
+            .withColumn("_yq", F.when(F.col("_first"), F.sum(q).over(year_w)))
+            .withColumn("_yu", F.when(F.col("_first"), F.avg(u).over(year_w))))
+    before = shop_w.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (rows.withColumn("_gq", growth_rate(F.col("_yq"), F.last("_yq", ignorenulls=True).over(before)))
+            .withColumn("_gu", growth_rate(F.col("_yu"), F.last("_yu", ignorenulls=True).over(before))))
+    rows = (rows.withColumn("_gq", F.when(F.col("_first"), F.col("_gq")))
+            .withColumn("_gu", F.when(F.col("_first"), F.col("_gu"))))
+    rows = (rows.withColumn("_mq", _middle(F.col("_gq"), shop_w))
+            .withColumn("_mu", _middle(F.col("_gu"), shop_w)))
     aggs = [F.avg(F.when(m == k, q)).alias(name) for k, name in zip(MONTHS, SALES_PROFILE)]
     aggs += [F.avg(F.when(m == k, u)).alias(name) for k, name in zip(MONTHS, ASSORTMENT_PROFILE)]
     aggs += [
@@ -183,13 +184,12 @@ def behaviour_table(valid: DataFrame) -> DataFrame:
         # distinct calendar months as the popcount of a 12-bit mask: no distinct aggregate
         F.bit_count(F.bit_or(F.expr("shiftleft(1, month)"))).alias("_calendar_months"),
         F.count(F.lit(1)).alias("_periods"),
-        F.array_sort(F.collect_list(F.when(F.col("_first"), F.struct(
-            F.col("year").alias("year"), F.col("_yq").alias("q"), F.col("_yu").alias("u"))))).alias("_years"),
+        F.count(F.when(F.col("_first"), F.lit(1))).alias("_years"),
+        F.avg("_mq").alias("_med_q"), F.avg("_mu").alias("_med_u"),
     ]
     agg = rows.groupBy("shop_id").agg(*aggs)
     k = F.col("_calendar_months")
     n = F.col("_periods")
-    years = F.col("_years")
     return agg.select(
         "shop_id",
         *[F.coalesce(round2(F.col(c)), F.lit(0.0)).alias(c) for c in SALES_PROFILE + ASSORTMENT_PROFILE],
@@ -201,10 +201,10 @@ def behaviour_table(valid: DataFrame) -> DataFrame:
         .alias("monthly_sales_entropy"),
         F.when(n <= 1, F.lit(0.0)).otherwise(F.col("_entropy_sum") / F.log(n.cast("double")))
         .alias("entropy_by_period"),
-        _growth_median(years, "q").alias("median_yoy_sales_growth"),
-        _growth_median(years, "u").alias("median_yoy_spread_growth"),
+        finite_or_zero(F.col("_med_q")).alias("median_yoy_sales_growth"),
+        finite_or_zero(F.col("_med_u")).alias("median_yoy_spread_growth"),
         n.cast("bigint").alias("total_active_months"),
-        (n / F.size(years)).cast("double").alias("avg_active_months_per_year"),
+        (n / F.col("_years")).cast("double").alias("avg_active_months_per_year"),
     )
 
 

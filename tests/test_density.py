@@ -180,3 +180,24 @@ def test_banded_hierarchy_matches_single_machine_reference(spark, tmp_path, band
     ref_stab = sorted(round(c[5], 9) for c in crow if c[6])
     got_stab = sorted(round(r["stability"], 9) for r in model.clusters.collect() if r["selected"])
     assert ref_stab == got_stab
+
+
+@pytest.mark.parametrize("block_rows", [16, 64])
+def test_knn_with_a_hot_position_and_separate_queries(spark, block_rows):
+    rng = np.random.default_rng(21)
+    # 40% of the references share one position, so one cell must be split into sub-blocks
+    refs = np.vstack([np.repeat([[1.0, 2.0, 3.0]], 120, axis=0), rng.normal(size=(180, 3)) * 3])
+    queries = np.vstack([rng.normal(size=(50, 3)) * 4, [[1.0, 2.0, 3.0]]])
+    r = points_df(spark, refs)
+    q = points_df(spark, queries, start=10_000)
+    k = 7
+    got = {row["shop_id"]: row for row in knn(q, r, k, False, len(queries), len(refs), block_rows=block_rows).collect()}
+    d = np.sqrt(((queries[:, None, :] - refs[None, :, :]) ** 2).sum(axis=2))
+    for i in range(len(queries)):
+        assert np.allclose(got[10_000 + i]["dist"], np.sort(d[i])[:k], atol=1e-12)
+    self_nn = {row["shop_id"]: row for row in knn(r, r, k, True, len(refs), len(refs), block_rows=block_rows).collect()}
+    dr = np.sqrt(((refs[:, None, :] - refs[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(dr, np.inf)
+    for i in range(len(refs)):
+        assert np.allclose(self_nn[i]["dist"], np.sort(dr[i])[:k], atol=1e-12)
+        assert i not in self_nn[i]["nbr"]
