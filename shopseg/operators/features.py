@@ -157,7 +157,11 @@ def behaviour_table(valid: DataFrame) -> DataFrame:
     aggregate per shop averages them (the mean of the middle values is the
     median). One scan, no join.
     """
-    monthly = by_shop(monthly_rollup(valid))
+    return behaviour_from_monthly(by_shop(monthly_rollup(valid)))
+
+
+def behaviour_from_monthly(monthly: DataFrame) -> DataFrame:
+    """The behaviour table from a monthly rollup (one row per observed shop-month)."""
     q = F.col("monthly_sales_qty")
     u = F.col("monthly_unique_products").cast("double")
     m = F.col("month")
@@ -216,7 +220,13 @@ def shop_features(valid: DataFrame, eligible_only: bool = False, min_tenure_year
     eligibility after the per-shop aggregate equals restricting the rows first,
     and saves a second pass over the raw history.
     """
-    table = behaviour_table(valid)
+    return select_features(behaviour_table(valid), eligible_only, min_tenure_years,
+                           min_avg_active_months_per_year)
+
+
+def select_features(table: DataFrame, eligible_only: bool = False, min_tenure_years: float = 1,
+                    min_avg_active_months_per_year: float = 6) -> DataFrame:
+    """``shop_id`` and the 29 features of a behaviour table, optionally eligible shops only."""
     if eligible_only:
         table = table.filter(eligibility_condition(min_tenure_years, min_avg_active_months_per_year))
     return table.select("shop_id", *FEATURES)

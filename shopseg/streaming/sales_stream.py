@@ -187,29 +187,33 @@ def features_stream(spark: SparkSession, source: DataFrame, store: str, n_bucket
                     min_tenure_years: float = 1, min_avg: float = 6) -> None:
     """Keep ``{store}/features`` equal to the eligible shops' features over all rows so far.
 
-    Each batch appends its usable rows to ``{store}/clean`` (partitioned by shop
-    bucket and batch), then recomputes only the shops it touched from their
-    buckets of the clean store, upserting eligible shops and deleting the rest.
+    The exact monthly rollup is kept by a streaming aggregation (running sums
+    and distinct-product sets in Spark's state store). Each batch upserts the
+    shop-months it changed into ``{store}/monthly`` and recomputes only the
+    shops it touched, from their monthly rows (read from their buckets only),
+    upserting shops that are eligible and deleting the others.
     """
-    table = f"{store}/features"
+    table, monthly_table = f"{store}/features", f"{store}/monthly"
+    keys = ["shop_id", "year", "month"]
+    updates = (sales_source.valid_sales(source).groupBy(*keys)
+               .agg(F.sum("sales_qty").alias("_qty"), F.collect_set("product_id").alias("_products")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid = sales_source.valid_sales(batch).withColumn("bucket", upsert.bucket_of("shop_id", n_buckets))
-        (valid.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").options(**DYNAMIC)
-         .partitionBy("bucket", "batch_id").parquet(f"{store}/clean"))
-        changed = valid.select("shop_id", "bucket").distinct().persist()
+        rows = batch.select(*keys, F.coalesce(F.col("_qty"), F.lit(0.0)).alias("monthly_sales_qty"),
+                            F.size("_products").cast("bigint").alias("monthly_unique_products")).persist()
+        upsert.upsert(spark, monthly_table, rows.select(*keys), rows, keys, f"{store}/staging", n_buckets)
+        changed = rows.select("shop_id").distinct().withColumn("bucket", upsert.bucket_of("shop_id", n_buckets))
         buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-        if not buckets:
-            changed.unpersist()
-            return
-        rows = (spark.read.parquet(f"{store}/clean").filter(F.col("bucket").isin(buckets))
-                .join(changed.select("shop_id"), "shop_id", "left_semi").select(*SALES_COLUMNS))
-        fresh = feature_ops.shop_features(rows, eligible_only=True, min_tenure_years=min_tenure_years,
-                                          min_avg_active_months_per_year=min_avg)
-        upsert.upsert(spark, table, changed.select("shop_id"), fresh, "shop_id", f"{store}/staging", n_buckets)
-        changed.unpersist()
+        if buckets:
+            monthly = (spark.read.parquet(monthly_table).filter(F.col("bucket").isin(buckets))
+                       .join(changed.select("shop_id"), "shop_id", "left_semi").drop("bucket"))
+            fresh = feature_ops.select_features(
+                feature_ops.behaviour_from_monthly(feature_ops.by_shop(monthly)), eligible_only=True,
+                min_tenure_years=min_tenure_years, min_avg_active_months_per_year=min_avg)
+            upsert.upsert(spark, table, changed.select("shop_id"), fresh, "shop_id", f"{store}/staging", n_buckets)
+        rows.unpersist()
 
-    run_until_caught_up(source, f"{store}/checkpoint", sink)
+    run_until_caught_up(updates, f"{store}/checkpoint", sink, output_mode="update")
 
 
 def stream_shop_features(spark: SparkSession, base_dir: str) -> DataFrame:

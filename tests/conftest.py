@@ -12,7 +12,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[8]", shuffle_partitions=8)
+    session = build_session(master="local[8]", shuffle_partitions=8, extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
