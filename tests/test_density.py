@@ -201,3 +201,19 @@ def test_knn_with_a_hot_position_and_separate_queries(spark, block_rows):
     for i in range(len(refs)):
         assert np.allclose(self_nn[i]["dist"], np.sort(dr[i])[:k], atol=1e-12)
         assert i not in self_nn[i]["nbr"]
+
+
+def test_pruned_block_pairs_stay_exact(spark, tmp_path, caplog):
+    import logging
+    rng = np.random.default_rng(31)
+    centres = np.array([[0, 0], [100, 0], [0, 100], [100, 100], [200, 50], [50, 200]], dtype=float)
+    x = np.vstack([c + rng.normal(scale=1.0, size=(40, 2)) for c in centres])
+    n = len(x)
+    cored = density.core_distances(points_df(spark, x), n, 5, block_rows=16)
+    with caplog.at_level(logging.INFO, logger="shopseg.operators.spanning_tree"):
+        mst = minimum_spanning_tree(spark, cored, n, str(tmp_path / "mst"), block_rows=16, band_edges=100).collect()
+    assert len(mst) == n - 1
+    assert abs(sum(r["weight"] for r in mst) - brute_mst_weight(x, brute_core(x, 5))) < 1e-9
+    msg = [r.getMessage() for r in caplog.records if "block pairs computed" in r.getMessage()][0]
+    computed, total = [int(t) for t in msg.split(", ")[1].split(" block pairs")[0].split(" of ")]
+    assert computed < total
