@@ -93,10 +93,21 @@ def hdbscan_condensed_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hdbscan_parameter_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters and noise for several minimum cluster sizes; the neighbour search runs once."""
+    sizes = (25, 50, 100)
     pts, n = _points(spark, base_dir)
     rows = []
-    for mcs in (25, 50, 100):
-        model = density.fit(spark, pts, mcs, new_run_dir(spark, f"sweep-{mcs}"))
+    if n > 1:
+        run = new_run_dir(spark, "sweep")
+        near = density.core_distances(pts, n, max(sizes)).select("shop_id", "vector", "dist")
+        near.write.mode("overwrite").parquet(f"{run}/neighbours")
+        near = spark.read.parquet(f"{run}/neighbours")
+    for mcs in sizes:
+        if n > 1:
+            cored = density.cores_from_neighbours(near, n, mcs)
+            model = density.fit_cored(spark, cored, n, mcs, f"{run}/mcs={mcs}", min_samples=mcs)
+        else:
+            model = density.fit(spark, pts, mcs, new_run_dir(spark, f"sweep-{mcs}"))
         r = model.points.agg(F.count(F.lit(1)).alias("n"),
                              F.count_distinct(F.when(F.col("label") >= 0, F.col("label"))).alias("k"),
                              F.count(F.when(F.col("label") == -1, F.lit(1))).alias("noise")).collect()[0]

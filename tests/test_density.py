@@ -217,3 +217,15 @@ def test_pruned_block_pairs_stay_exact(spark, tmp_path, caplog):
     msg = [r.getMessage() for r in caplog.records if "block pairs computed" in r.getMessage()][0]
     computed, total = [int(t) for t in msg.split(", ")[1].split(" block pairs")[0].split(" of ")]
     assert computed < total
+
+
+def test_parameter_sweep_matches_single_fits(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sweep = {r["min_cluster_size"]: r for r in plans.hdbscan_parameter_sweep(spark, base).collect()}
+    assert sorted(sweep) == [25, 50, 100]
+    fit = [r["cluster"] for r in plans.hdbscan_fit(spark, base).collect()]
+    assert sweep[50]["n_points"] == len(fit)
+    assert sweep[50]["n_clusters"] == len({c for c in fit if c >= 0})
+    assert abs(sweep[50]["noise_ratio"] - sum(c == -1 for c in fit) / len(fit)) < 1e-12
+    for mcs, r in sweep.items():
+        assert r["n_clusters"] <= r["n_points"] // mcs
