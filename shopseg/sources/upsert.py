@@ -5,6 +5,10 @@ hash. An upsert rewrites only the buckets that hold changed keys: the new
 content of those buckets is first materialised in a staging folder and then
 swapped in with dynamic partition overwrite, so the table is never read and
 overwritten by the same job, and a rerun produces the same files.
+
+Every rewritten bucket also gets one ``_tombstone`` row: dynamic overwrite
+replaces only partitions that receive rows, so a bucket whose last key was
+deleted would otherwise keep its old files. Readers drop tombstone rows.
 """
 
 from __future__ import annotations
@@ -24,12 +28,17 @@ def bucket_of(key: str, n_buckets: int):
 
 def write_keyed(df: DataFrame, path: str, key: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the whole table."""
-    (df.withColumn("bucket", bucket_of(key, n_buckets)).repartition("bucket").write.mode("overwrite")
-     .partitionBy("bucket").parquet(path))
+    (df.withColumn("_tombstone", F.lit(False)).withColumn("bucket", bucket_of(key, n_buckets))
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def live_rows(table: DataFrame) -> DataFrame:
+    """Rows of a keyed table without tombstones and without the storage columns."""
+    return table.filter(~F.coalesce(F.col("_tombstone"), F.lit(False))).drop("_tombstone", "bucket")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+    return live_rows(spark.read.parquet(path))
 
 
 def upsert(spark: SparkSession, path: str, changed_keys: DataFrame, new_rows: DataFrame, key, staging_root: str,
@@ -42,19 +51,25 @@ def upsert(spark: SparkSession, path: str, changed_keys: DataFrame, new_rows: Da
     lead = keys[0]
     changed = changed_keys.select(*keys).distinct().withColumn("bucket", bucket_of(lead, n_buckets))
     buckets = changed.select("bucket").distinct()
-    schema = T.StructType([f for f in new_rows.schema.fields if f.name != "bucket"]
-                          + [T.StructField("bucket", T.IntegerType())])
+    data_fields = [f for f in new_rows.schema.fields if f.name not in ("bucket", "_tombstone")]
+    schema = T.StructType(data_fields + [T.StructField("_tombstone", T.BooleanType()),
+                                         T.StructField("bucket", T.IntegerType())])
     try:
         current = spark.read.schema(schema).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         current = spark.createDataFrame([], schema)
+    current = current.filter(~F.coalesce(F.col("_tombstone"), F.lit(False)))
     kept = (current.join(F.broadcast(buckets), "bucket", "left_semi")
             .join(changed.drop("bucket"), keys, "left_anti"))
-    fresh = new_rows.withColumn("bucket", bucket_of(lead, n_buckets))
+    fresh = (new_rows.select(*[f.name for f in data_fields]).withColumn("_tombstone", F.lit(False))
+             .withColumn("bucket", bucket_of(lead, n_buckets)))
+    markers = buckets.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in data_fields],
+                             F.lit(True).alias("_tombstone"), "bucket")
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite").parquet(staging)
+    (kept.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
+     .unionByName(markers.select(*schema.fieldNames())).write.mode("overwrite").parquet(staging))
     staged = spark.read.parquet(staging)
     (staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))

@@ -205,8 +205,8 @@ def features_stream(spark: SparkSession, source: DataFrame, store: str, n_bucket
         changed = rows.select("shop_id").distinct().withColumn("bucket", upsert.bucket_of("shop_id", n_buckets))
         buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
         if buckets:
-            monthly = (spark.read.parquet(monthly_table).filter(F.col("bucket").isin(buckets))
-                       .join(changed.select("shop_id"), "shop_id", "left_semi").drop("bucket"))
+            monthly = upsert.live_rows(spark.read.parquet(monthly_table).filter(F.col("bucket").isin(buckets))
+                                       .join(changed.select("shop_id"), "shop_id", "left_semi"))
             fresh = feature_ops.select_features(
                 feature_ops.behaviour_from_monthly(feature_ops.by_shop(monthly)), eligible_only=True,
                 min_tenure_years=min_tenure_years, min_avg_active_months_per_year=min_avg)

@@ -117,3 +117,24 @@ def test_stream_feed_ingest_restart(spark, tmp_path):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
     q = spark.read.parquet(f"{store}/quarantine").select("file_name", "line_no", "line", "reason")
     assert_same_rows(rows_of_spark(q), rows_of_spark(feed.quarantined_lines(feed.parse_lines(lines))))
+
+
+def test_stream_eligibility_enter_and_leave(spark, tmp_path):
+    import datetime as dt
+    # made-up sales rows: shop 1 is active every month of 2020, then sparse months in 2021 and 2022
+    schema = ("shop_id long, product_id long, year int, month int, sales_qty double, "
+              "loaded_at timestamp, source_file string")
+    first = [(1, 10, 2020, m, 5.0, dt.datetime(2021, 1, 5), "f1") for m in range(1, 13)]
+    second = [(1, 10, 2021, 1, 5.0, dt.datetime(2022, 2, 5), "f2"), (1, 10, 2022, 1, 5.0, dt.datetime(2022, 2, 5), "f2")]
+    landing = str(tmp_path / "landing")
+    store = str(tmp_path / "store")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{landing}/a")
+    st.activity_stream(spark, st.read_sales_stream(spark, f"{landing}/*"), store)
+    assert [r["shop_id"] for r in upsert.read_keyed(spark, f"{store}/eligible").collect()] == [1]
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{landing}/b")
+    st.activity_stream(spark, st.read_sales_stream(spark, f"{landing}/*"), store)
+    assert upsert.read_keyed(spark, f"{store}/eligible").count() == 0
+    events = [(r["event"], r["batch_id"]) for r in spark.read.parquet(f"{store}/events").orderBy("batch_id").collect()]
+    assert [e for e, _ in events] == ["enter", "leave"]
+    metrics = upsert.read_keyed(spark, f"{store}/activity").collect()[0]
+    assert metrics["total_active_months"] == 14 and abs(metrics["avg_active_months_per_year"] - 14 / 3) < 1e-12
