@@ -40,7 +40,10 @@ def sentence_ends(text: str) -> list[int]:
 
 
 def sentence_runs(text: Column) -> Column:
-    """The shortest run from each sentence on that is long enough, as structs of at, n (sentences) and span (a hash)."""
+    """The shortest run from each sentence on that is long enough.
+
+    Structs of at, n (sentences), span (a hash) and again (whether the text has it before).
+    """
 
     def runs(text: str | None) -> list[dict[str, int]]:
         from xxhash import xxh3_64_intdigest
@@ -48,18 +51,20 @@ def sentence_runs(text: Column) -> Column:
         ends = sentence_ends(text or "")
         sentences = [text[a:b].split() for a, b in zip([0, *ends], ends)]
         joined = [" ".join(words) for words in sentences]
-        sizes, found, end, words = [len(w) for w in sentences], [], 0, 0
+        sizes, found, seen, end, words = [len(w) for w in sentences], [], set(), 0, 0
         for at, size in enumerate(sizes):
             while end < len(sizes) and (end - at < SPAN_SENTENCES or words < SPAN_WORDS):
                 words += sizes[end]
                 end += 1
             if end - at < SPAN_SENTENCES or words < SPAN_WORDS:
                 break
-            found.append({"at": at, "n": end - at, "span": xxh3_64_intdigest("\n".join(joined[at:end])) - (1 << 63)})
+            span = xxh3_64_intdigest("\n".join(joined[at:end])) - (1 << 63)
+            found.append({"at": at, "n": end - at, "span": span, "again": span in seen})
+            seen.add(span)
             words -= size
         return found
 
-    return F.pandas_udf(lambda texts: texts.map(runs), "array<struct<at: int, n: int, span: long>>")(text)
+    return F.pandas_udf(lambda texts: texts.map(runs), "array<struct<at: int, n: int, span: long, again: boolean>>")(text)
 
 
 def _without(text: Column, sentences: Column) -> Column:
@@ -82,15 +87,17 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
 
     The first occurrence of a run is the one with the smallest doc_id, then position;
     documents without repeats have no row. Runs are counted within each task before they
-    are shuffled, and the join that marks repeats may split a run that very many
-    documents share.
+    are shuffled, and the repeated ones are stored, so that the join that marks them can
+    split a run that very many documents share.
     """
     spans = stored(docs.select("doc_id", F.explode(sentence_runs(F.col("text"))).alias("run"))
                    .filter("doc_id is not null").select("doc_id", "run.*"), "spans")
-    first = spans.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times")).filter("times > 1")
-    later = (spans.join(first, "span").filter(F.struct("doc_id", "at") != F.col("first"))
-             .select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("sentence")))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("sentence")).alias("sentences"))
+    firsts = spans.filter("not again").groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = stored(firsts.filter("first < last").select("span", "first"), "shared-spans")
+    later = (spans.filter("not again").join(shared, "span").filter("doc_id > first").select("doc_id", "at", "n")
+             .unionAll(spans.filter("again").select("doc_id", "at", "n")))
+    covered = later.select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("sentence"))
+    return covered.groupBy("doc_id").agg(F.sort_array(F.collect_set("sentence")).alias("sentences"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
