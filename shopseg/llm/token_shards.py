@@ -11,7 +11,7 @@ resume anywhere by arithmetic alone.
 from __future__ import annotations
 
 import os
-import zlib
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -54,7 +54,9 @@ def joined_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, length:
 
     def join(batches):
         from pyspark import TaskContext
+        from zstandard import ZstdCompressor
 
+        pack = ZstdCompressor(level=3).compress
         tokens, part, stride = load_tokens(tokenizer_path), TaskContext.get().partitionId(), 2 * length
         if tokens.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of two bytes need a vocabulary of at most 65,536")
@@ -67,13 +69,13 @@ def joined_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, length:
                 buffer += ids.tobytes() + end_id.to_bytes(2, "little")
                 done = len(buffer) // stride
                 for k in range(done):
-                    rows.append((part, at, first, length, zlib.compress(buffer[k * stride:(k + 1) * stride], 1)))
+                    rows.append((part, at, first, length, pack(bytes(buffer[k * stride:(k + 1) * stride]))))
                     at, first = at + 1, doc_id
                 del buffer[:done * stride]
             yield pd.DataFrame(rows, columns=["part", "at", "first_doc_id", "n_ids", "ids"])
         if buffer:
             rest = bytes(buffer) + end_id.to_bytes(2, "little") * (length - len(buffer) // 2)
-            yield pd.DataFrame([(part, at, first, len(buffer) // 2, zlib.compress(rest, 1))],
+            yield pd.DataFrame([(part, at, first, len(buffer) // 2, pack(rest))],
                                columns=["part", "at", "first_doc_id", "n_ids", "ids"])
 
     return docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text").mapInPandas(
@@ -87,21 +89,24 @@ def write_shards(sequences: DataFrame, folder: str, length: int, key: int = ORDE
     ``sequences`` is a stored table as :func:`joined_sequences` returns it. Returns slot,
     shard (file name), byte_offset, first_doc_id, n_ids and crc32 of each sequence's bytes.
     Each file is written under a name of its task's attempt and renamed when it is whole, so
-    a repeated task replaces it by the same bytes.
+    a repeated task replaces it by the same bytes. One number for each input partition is
+    broadcast (16 bytes each), so the sequences are shuffled once, into their shards.
     """
     parts = sequences.groupBy("part").count()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = parts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
     n = sequences.count()
     slot = F.pandas_udf(lambda index: pd.Series(training_slots(index.to_numpy(), n, key)), "long")
-    placed = sequences.join(shifts, "part").withColumn("slot", slot(F.col("at") + F.col("shift")))
+    placed = sequences.join(F.broadcast(shifts), "part").withColumn("slot", slot(F.col("at") + F.col("shift")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences)).select("slot", "shard", "first_doc_id", "n_ids", "ids")
     shards = max(1, -(-n // shard_sequences))
 
     def write(batches):
         from pyarrow import fs
         from pyspark import TaskContext
+        from zstandard import ZstdDecompressor
 
+        unpack = ZstdDecompressor().decompress
         store, root = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
         store.create_dir(root, recursive=True)
         attempt, current, out = TaskContext.get().taskAttemptId(), None, None
@@ -119,9 +124,9 @@ def write_shards(sequences: DataFrame, folder: str, length: int, key: int = ORDE
                         finish()
                     current = name
                     out = store.open_output_stream(f"{root}/.{current}-{attempt}")
-                ids = zlib.decompress(packed)
+                ids = unpack(packed)
                 out.write(ids)
-                rows.append((slot, name, slot % shard_sequences * length * 2, doc, n_ids, zlib.crc32(ids)))
+                rows.append((slot, name, slot % shard_sequences * length * 2, doc, n_ids, crc32(ids)))
             yield pd.DataFrame(rows, columns=["slot", "shard", "byte_offset", "first_doc_id", "n_ids", "crc32"])
         if out:
             finish()
