@@ -21,6 +21,8 @@ MAX_REPEATED_PERCENT = 50
 BUCKETS = 1 << 16
 #: Trusted documents are taken from so many labelled rows at most, by hash of their id.
 TRUSTED_ROWS = 20_000
+#: Added to every bucket of both bags, so that rare n-grams say little either way.
+PRIOR = 8.0
 MIN_MEAN_RATIO = -0.15
 
 
@@ -77,8 +79,9 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 
     ``trusted`` has the ``doc_id`` of known good documents, of which the first
     ``TRUSTED_ROWS`` by hash are used; the raw counts cover every document. Counts are
-    summed within each task first, and only the bucket totals reach the driver. Without
-    trusted or other text every ratio is 0.
+    summed within each task first, and only the bucket totals reach the driver. Raw counts are
+    scaled to the size of the trusted ones before both are smoothed. Without trusted text
+    every ratio is 0.
     """
     ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
     words = docs.select("doc_id", word_list(F.col("text")).alias("words")).join(
@@ -90,8 +93,8 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         raw[bucket], good[bucket] = n, n_good
     if not sum(good):
         return [0.0] * BUCKETS
-    shift = log((sum(raw) + BUCKETS) / (sum(good) + BUCKETS))
-    return [log((g + 1) / (r + 1)) + shift for g, r in zip(good, raw)]
+    share = sum(good) / sum(raw)
+    return [log((g + PRIOR) / (share * r + PRIOR)) for g, r in zip(good, raw)]
 
 
 def judged(docs: DataFrame, ratios: list[float], least: float = MIN_MEAN_RATIO) -> DataFrame:
