@@ -179,12 +179,13 @@ def insights_report(predictions: DataFrame) -> DataFrame:
 
     The 92 columns: ``latent_cluster``, 87 ``{feature}_{mean,median,std}``,
     ``cluster_label``, ``cluster_type``, ``cluster_size``, ``raw_cluster``;
-    the id column of the other model is null.
+    the id column of the other model is null. ``cluster_type`` names the id column in
+    use; rows are ordered by it, then by cluster, noise first.
     """
     from shopseg.operators.segments import cluster_profile
 
     parts = []
-    for label, kind in (("latent_cluster", "latent"), ("raw_cluster", "raw")):
+    for label in ("latent_cluster", "raw_cluster"):
         prof = cluster_profile(predictions.select("shop_id", *FEATURES),
                                predictions.select("shop_id", label), FEATURES, label=label)
         wide = prof.groupBy(label).agg(
@@ -193,12 +194,12 @@ def insights_report(predictions: DataFrame) -> DataFrame:
             F.max("n_shops").alias("cluster_size"))
         wide = wide.select(label, *[f"{f}_{s}" for f in FEATURES for s in ("mean", "median", "std")],
                            cluster_label(F.col(label)).alias("cluster_label"),
-                           F.lit(kind).alias("cluster_type"), "cluster_size")
+                           F.lit(label).alias("cluster_type"), "cluster_size")
         parts.append(wide)
     out = parts[0].unionByName(parts[1], allowMissingColumns=True)
     cols = (["latent_cluster"] + [f"{f}_{s}" for f in FEATURES for s in ("mean", "median", "std")]
             + ["cluster_label", "cluster_type", "cluster_size", "raw_cluster"])
-    return out.select(*cols)
+    return out.select(*cols).orderBy("cluster_type", "latent_cluster", "raw_cluster")
 
 
 def score_and_report_job(spark: SparkSession, table: DataFrame, params: DataFrame, weights,
@@ -226,7 +227,7 @@ def score_and_report_job(spark: SparkSession, table: DataFrame, params: DataFram
         log.info("%s: %s clusters, noise ratio %s", label, r["k"], r["noise"])
     report = insights_report(preds)
     report.write.mode("overwrite").parquet(f"{out_dir}/insights")
-    return spark.read.parquet(f"{out_dir}/insights")
+    return spark.read.parquet(f"{out_dir}/insights").orderBy("cluster_type", "latent_cluster", "raw_cluster")
 
 
 def score_and_report_segments(spark: SparkSession, base_dir: str) -> DataFrame:
