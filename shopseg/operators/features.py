@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopseg.functions import entropy_term, finite_or_zero, guarded_ratio, round2
+from shopseg.functions import entropy_term, finite_or_zero, guarded_ratio, months_since_epoch_utc, round2
 from shopseg.operators.activity import eligibility_condition
 from shopseg.schemas import ASSORTMENT_PROFILE, FEATURES, MONTHS, SALES_PROFILE
 
@@ -230,3 +230,35 @@ def select_features(table: DataFrame, eligible_only: bool = False, min_tenure_ye
     if eligible_only:
         table = table.filter(eligibility_condition(min_tenure_years, min_avg_active_months_per_year))
     return table.select("shop_id", *FEATURES)
+
+
+def monthly_snapshots(valid: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The monthly rollup as known on 1 January (UTC) of each year: rows loaded on or after that day are unknown.
+
+    Quantities and newly seen products are counted once per shop-month and first
+    snapshot that knows them; only these few rows are then carried to the later snapshots.
+    """
+    loaded_year = F.floor((months_since_epoch_utc(F.col("loaded_at")) - 1) / 12).cast("int")
+    rows = (valid.withColumn("known_from", F.greatest(loaded_year + 1, F.lit(first_year)))
+            .filter(F.col("known_from") <= last_year))
+    month = ["shop_id", "year", "month"]
+    quantities = rows.groupBy(*month, "known_from").agg(F.sum("sales_qty").alias("qty"))
+    products = (rows.filter(F.col("product_id").isNotNull())
+                .groupBy(*month, "product_id").agg(F.min("known_from").alias("known_from"))
+                .groupBy(*month, "known_from").agg(F.count(F.lit(1)).alias("new_products")))
+    steps = quantities.unionByName(products, allowMissingColumns=True)
+    later = F.explode(F.sequence("known_from", F.lit(last_year)))
+    return (steps.select(*month, "qty", "new_products", later.alias("snapshot"))
+            .groupBy("snapshot", *month)
+            .agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("monthly_sales_qty"),
+                 F.coalesce(F.sum("new_products"), F.lit(0)).alias("monthly_unique_products"))
+            .withColumn("as_of", F.make_date("snapshot", F.lit(1), F.lit(1))).drop("snapshot"))
+
+
+def feature_snapshots(valid: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """``as_of``, ``shop_id`` and the 29 features of the shops eligible on 1 January of each year."""
+    monthly = monthly_snapshots(valid, first_year, last_year)
+    # A shop at one date is an entity of its own; the pair takes the place of the shop id.
+    entities = monthly.withColumn("shop_id", F.struct("as_of", "shop_id")).drop("as_of")
+    table = select_features(behaviour_from_monthly(by_shop(entities)), eligible_only=True)
+    return table.select("shop_id.*", *FEATURES)

@@ -10,12 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from shopseg.operators import activity, features
-from shopseg.schemas import ASSORTMENT_PROFILE, FEATURES, FEATURES_SCHEMA, SALES_PROFILE
+from shopseg.schemas import ASSORTMENT_PROFILE, FEATURES, FEATURES_SCHEMA, SALES_PROFILE, SNAPSHOTS_SCHEMA
 from shopseg.session import new_run_dir
 from shopseg.sources import sales as sales_source
-from shopseg.sources.tables import read_sales, read_sales_csv, read_scaler_params, write_csv
+from shopseg.sources.tables import (
+    read_csv_by_name,
+    read_partner_sales,
+    read_sales,
+    read_sales_csv,
+    read_scaler_params,
+    write_csv,
+)
 from shopseg.sources.sales import SALES_COLUMNS
 
 
@@ -172,9 +180,27 @@ def sales_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_sales_csv(spark, f"{run}/sales_csv")
 
 
-def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(FEATURES_SCHEMA).option("header", True)
-            .option("enforceSchema", False).csv(path))
+def read_features_csv(spark: SparkSession, path: str, shop_id_type: str = "bigint") -> DataFrame:
+    schema = StructType([StructField("shop_id", DataType.fromDDL(shop_id_type))] + FEATURES_SCHEMA.fields[1:])
+    return read_csv_by_name(spark, path, schema)
+
+
+def prepare_features_from_csv(spark: SparkSession, sales_path: str, features_path: str) -> DataFrame:
+    """Feature preparation from a partner's sales export to a feature CSV, shop ids kept as text.
+
+    Needs the columns shop_id, year, month, product_id and sales_qty, in any order; replaces ``features_path``.
+    """
+    valid = sales_source.valid_sales(read_partner_sales(spark, sales_path))
+    write_features_csv(features.shop_features(valid, eligible_only=True), features_path)
+    return read_features_csv(spark, features_path, "string")
+
+
+def backfill_feature_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table as each yearly run from 2016 to 2025 would have produced it, stored by ``as_of``."""
+    path = f"{new_run_dir(spark, 'feature-snapshots')}/snapshots"
+    table = features.feature_snapshots(_valid(spark, base_dir), 2016, 2025)
+    table.write.mode("overwrite").partitionBy("as_of").parquet(path)
+    return spark.read.schema(SNAPSHOTS_SCHEMA).parquet(path).select(*SNAPSHOTS_SCHEMA.fieldNames())
 
 
 def features_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -376,6 +402,13 @@ STEADY_ESTABLISHED_SHOPS_SQL = (
     "FROM profile p JOIN medians m USING (shop_id) "
     "WHERE m.total_active_months >= 12 AND m.avg_active_months_per_year >= 6")
 
+# One snapshot per year: the feature query over the rows loaded before 1 January.
+BACKFILL_FEATURE_SNAPSHOTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{year}-01-01' AS as_of, * FROM ("
+    + PREPARE_SHOP_FEATURES_SQL.replace(
+        "FROM shop_sales\nWHERE", f"FROM shop_sales\nWHERE loaded_at < TIMESTAMPTZ '{year}-01-01 00:00:00+00' AND")
+    + ")" for year in range(2016, 2026))
+
 SALES_CSV_ROUNDTRIP_SQL = "SELECT * FROM shop_sales"
 
 FEATURE_MATRIX_SQL = f"""

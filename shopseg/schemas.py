@@ -12,6 +12,14 @@ SALES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
+PARTNER_SALES_SCHEMA = T.StructType([
+    T.StructField("shop_id", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("sales_qty", T.DoubleType()),
+])
+
 FEED_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -35,6 +43,14 @@ SEGMENTS_SCHEMA = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+ATTRIBUTES_SCHEMA = T.StructType([
+    T.StructField("shop_id", T.LongType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("shop_format", T.StringType()),
+    T.StructField("shop_size", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
 SCALER_SCHEMA = T.StructType([
     T.StructField("feature_pos", T.IntegerType()),
     T.StructField("feature", T.StringType()),
@@ -64,3 +80,5 @@ FEATURES_SCHEMA = T.StructType(
     [T.StructField("shop_id", T.LongType())]
     + [T.StructField(name, T.DoubleType()) for name in FEATURES]
 )
+
+SNAPSHOTS_SCHEMA = T.StructType([T.StructField("as_of", T.DateType())] + FEATURES_SCHEMA.fields)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopseg import schemas
 
@@ -43,17 +45,46 @@ def read_encoder_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "encoder_weights", schemas.WEIGHTS_SCHEMA)
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A sales history delivered as CSV files with a header, typed by the declared schema.
+def read_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "shop_attributes", schemas.ATTRIBUTES_SCHEMA)
+
+
+# Stands for a missing value while reading, so that a quoted empty text stays an empty text.
+MISSING = "\u0000"
 
-    Columns are bound by name from the header, so their order in the file does
-    not matter; values that do not parse become null and are then set aside
-    by the usual validation.
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """The columns of ``schema`` from CSV files with a header, found by name and cast.
+
+    Their order in the file and further columns make no difference; a missing
+    column raises ``ValueError``, and so does a file whose header differs from the
+    first one's when its rows are read. Values that do not parse become null. Set
+    ``multi_line`` where texts may hold line breaks; such files are not split
+    between tasks.
     """
-    return (spark.read.schema(schemas.SALES_SCHEMA).option("header", True).option("enforceSchema", False)
-            .option("mode", "PERMISSIVE").csv(path))
+    raw = (spark.read.option("header", True).option("enforceSchema", False).option("multiLine", multi_line)
+           .option("escape", '"').option("nullValue", MISSING).csv(path))
+    missing = [name for name in schema.fieldNames() if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: missing columns {', '.join(missing)}")
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A full sales history written by :func:`write_csv`."""
+    return read_csv_by_name(spark, path, schemas.SALES_SCHEMA, multi_line=True)
+
+
+def read_partner_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly sales as partners export them: five columns, ids kept as text, an empty field a null."""
+    return read_csv_by_name(spark, path, schemas.PARTNER_SALES_SCHEMA)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV files with a header, replacing earlier output; doubles keep all digits, nulls are empty."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV files with a header, replacing earlier output; texts, doubles and timestamps keep every character and digit.
+
+    Nulls are empty fields, empty texts are quoted.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
