@@ -6,7 +6,7 @@ raw_cluster, raw_cluster_strength)``; -1 is noise, a null label a failed score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.operators.scaling import long_features
@@ -146,3 +146,69 @@ def monthly_by_segment(monthly: DataFrame, labels: DataFrame, label: str = "late
         F.count(F.lit(1)).alias("n_active_shops"),
         F.sum("monthly_sales_qty").alias("total_sales_qty"),
         F.avg(F.col("monthly_unique_products").cast("double")).alias("mean_unique_products"))
+
+
+def carried_over_labels(old: DataFrame, new: DataFrame, label: str = "latent_cluster") -> DataFrame:
+    """``shop_id``, the new label and ``stable_cluster``, the new clusters numbered after the old ones they continue.
+
+    An old and a new cluster match when each is the other's best by shared over
+    united shops (ties: smaller number). Unmatched new clusters follow the old
+    run's largest number; noise stays -1 and a null label null.
+    """
+    a = old.filter(F.col(label) != -1).select("shop_id", F.col(label).alias("a"))
+    b = new.filter(F.col(label) != -1).select("shop_id", F.col(label).alias("b"))
+    overlap = (a.join(b, "shop_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
+               .join(a.groupBy("a").agg(F.count(F.lit(1)).alias("n_a")), "a")
+               .join(b.groupBy("b").agg(F.count(F.lit(1)).alias("n_b")), "b")
+               .select("a", "b", (F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))).alias("overlap")))
+    best_b = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("overlap"), "b"))
+    best_a = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("overlap"), "a"))
+    matched = (overlap.withColumn("best_b", best_b).withColumn("best_a", best_a)
+               .filter("best_a = 1 AND best_b = 1").select("b", "a"))
+    # From here on one row per cluster, each of many shops, so one ordered window can number them.
+    largest = a.agg(F.coalesce(F.max("a"), F.lit(-1)).alias("largest"))
+    clusters = b.select("b").distinct().join(matched, "b", "left").crossJoin(largest)
+    place = F.row_number().over(Window.partitionBy(F.col("a").isNull()).orderBy("b"))
+    numbers = clusters.select("b", F.coalesce("a", F.col("largest") + place).cast("int").alias("number"))
+    return (new.join(numbers, new[label] == numbers["b"], "left")
+            .select("shop_id", label, F.when(F.col(label) == -1, F.lit(-1)).otherwise(F.col("number"))
+                    .cast("int").alias("stable_cluster")))
+
+
+def exemplars(assignments: DataFrame, label: str = "latent_cluster") -> DataFrame:
+    """The shops with the highest membership strength of each cluster, ties included; noise has none."""
+    strength = f"{label}_strength"
+    scored = (assignments.filter((F.col(label) != -1) & F.col(strength).isNotNull() & ~F.isnan(strength))
+              .select(label, "shop_id", strength))
+    top = scored.groupBy(label).agg(F.max(strength).alias(strength))
+    return scored.join(top, [label, strength], "left_semi").select(label, "shop_id", strength)
+
+
+def feature_drift(before: DataFrame, after: DataFrame, labels: DataFrame, features: list[str],
+                  label: str = "latent_cluster") -> DataFrame:
+    """Change of each feature's median per segment, over the shops that both feature tables hold."""
+    common = (labels.join(before.select("shop_id"), "shop_id", "left_semi")
+              .join(after.select("shop_id"), "shop_id", "left_semi"))
+    old = cluster_profile(before, common, features, label)
+    new = cluster_profile(after, common, features, label)
+    return (old.select(label, "feature", "n_shops", F.col("median").alias("median_before"))
+            .join(new.select(label, "feature", F.col("median").alias("median_after")), [label, "feature"])
+            .withColumn("median_change", F.col("median_after") - F.col("median_before")))
+
+
+def attribute_crosstab(labels: DataFrame, register: DataFrame, attributes: list[str],
+                       label: str = "latent_cluster") -> DataFrame:
+    """Shops per segment and attribute value, with the value's share of the segment and of all segments.
+
+    A shop counts with its latest register entry; null is a value of its own, also for shops without an entry.
+    """
+    latest = (register.groupBy("shop_id").agg(F.max_by(F.struct(*attributes), "updated_at").alias("entry"))
+              .select("shop_id", "entry.*"))
+    values = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value")) for name in attributes])
+    counts = (labels.filter(F.col(label).isNotNull()).join(latest, "shop_id", "left")
+              .select(label, F.inline(values))
+              .groupBy(label, "attribute", "value").agg(F.count(F.lit(1)).alias("n_shops")))
+    total = lambda *keys: F.sum("n_shops").over(Window.partitionBy(*keys))
+    return counts.select(label, "attribute", "value", "n_shops",
+                         (F.col("n_shops") / total(label, "attribute")).alias("share_of_segment"),
+                         (total("attribute", "value") / total("attribute")).alias("share_overall"))

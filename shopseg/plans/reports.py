@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shopseg.operators import features as feature_ops
 from shopseg.operators import quality, scaling, segments
+from shopseg.plans.feed import prepare_features_with_feed
 from shopseg.plans.features import (
     FEATURE_MATRIX_SQL,
     PREPARE_SHOP_FEATURES_SQL,
+    SHOP_FEATURES_SQL,
     _valid,
     eligible_features,
     feature_matrix,
@@ -17,7 +19,7 @@ from shopseg.plans.features import (
 )
 from shopseg.schemas import FEATURES
 from shopseg.session import new_run_dir
-from shopseg.sources.tables import read_sales, read_scaler_params, read_segments
+from shopseg.sources.tables import read_attributes, read_sales, read_scaler_params, read_segments
 
 LATEST_RUN = "seg_2024_12"
 PREVIOUS_RUN = "seg_2024_06"
@@ -131,6 +133,35 @@ def monthly_sales_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.monthly_by_segment(monthly, _latest(spark, base_dir))
 
 
+def carry_over_segment_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run's latent clusters, numbered after the clusters of the earlier run; written and read back."""
+    path = f"{new_run_dir(spark, 'stable-segments')}/segments"
+    runs = read_segments(spark, base_dir)
+    renumbered = segments.carried_over_labels(segments.run_assignments(runs, PREVIOUS_RUN),
+                                              segments.run_assignments(runs, LATEST_RUN))
+    renumbered.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cluster_exemplars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most central shops of each latent cluster with their features; only their sales are aggregated."""
+    central = segments.exemplars(_latest(spark, base_dir))
+    rows = _valid(spark, base_dir).join(central, "shop_id", "left_semi")
+    return (central.join(feature_ops.shop_features(rows), "shop_id", "left")
+            .select("latent_cluster", "shop_id", "latent_cluster_strength", *FEATURES))
+
+
+def segment_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each segment's median features moved with the newly delivered months."""
+    return segments.feature_drift(prepare_shop_features(spark, base_dir), prepare_features_with_feed(spark, base_dir),
+                                  _latest(spark, base_dir), FEATURES)
+
+
+def segment_attribute_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.attribute_crosstab(_latest(spark, base_dir), read_attributes(spark, base_dir),
+                                       ["region", "shop_format", "shop_size"])
+
+
 # ----------------------------------------------------------- reference SQL
 
 _VALID = """valid AS (
@@ -304,3 +335,48 @@ FROM monthly m JOIN shop_segments s USING (shop_id)
 WHERE s.run_id = 'seg_2024_12' AND s.latent_cluster IS NOT NULL
 GROUP BY ALL
 """
+
+CARRY_OVER_SEGMENT_NUMBERS_SQL = """
+WITH a AS (SELECT shop_id, latent_cluster AS a FROM shop_segments WHERE run_id = 'seg_2024_06' AND latent_cluster <> -1),
+b AS (SELECT shop_id, latent_cluster AS b FROM shop_segments WHERE run_id = 'seg_2024_12' AND latent_cluster <> -1),
+pairs AS (
+  SELECT a, b, COUNT(*) / ((SELECT COUNT(*) FROM a x WHERE x.a = a.a) + (SELECT COUNT(*) FROM b y WHERE y.b = b.b)
+                           - COUNT(*)) AS overlap
+  FROM a JOIN b USING (shop_id) GROUP BY a, b),
+matched AS (
+  SELECT p.a, p.b FROM pairs p
+  WHERE p.b = (SELECT q.b FROM pairs q WHERE q.a = p.a ORDER BY q.overlap DESC, q.b LIMIT 1)
+    AND p.a = (SELECT q.a FROM pairs q WHERE q.b = p.b ORDER BY q.overlap DESC, q.a LIMIT 1)),
+fresh AS (
+  SELECT b, (SELECT COALESCE(MAX(a), -1) FROM a) + row_number() OVER (ORDER BY b) AS number
+  FROM (SELECT DISTINCT b FROM b WHERE b NOT IN (SELECT b FROM matched)))
+SELECT s.shop_id, s.latent_cluster,
+       CASE WHEN s.latent_cluster = -1 THEN -1 ELSE COALESCE(m.a, f.number) END::INTEGER AS stable_cluster
+FROM shop_segments s LEFT JOIN matched m ON m.b = s.latent_cluster LEFT JOIN fresh f ON f.b = s.latent_cluster
+WHERE s.run_id = 'seg_2024_12'
+"""
+
+CLUSTER_EXEMPLARS_SQL = f"""
+WITH features AS ({SHOP_FEATURES_SQL}),
+scored AS (SELECT * FROM shop_segments WHERE run_id = 'seg_2024_12' AND latent_cluster <> -1
+           AND NOT isnan(latent_cluster_strength)),
+central AS (SELECT * FROM scored QUALIFY latent_cluster_strength
+            = MAX(latent_cluster_strength) OVER (PARTITION BY latent_cluster))
+SELECT c.latent_cluster, c.shop_id, c.latent_cluster_strength, {", ".join(FEATURES)}
+FROM central c LEFT JOIN features USING (shop_id)
+"""
+
+SEGMENT_ATTRIBUTE_CROSSTAB_SQL = """
+WITH latest AS (SELECT DISTINCT ON (shop_id) * FROM shop_attributes ORDER BY shop_id, updated_at DESC),
+shops AS (SELECT s.latent_cluster, l.region, l.shop_format, l.shop_size
+          FROM shop_segments s LEFT JOIN latest l USING (shop_id)
+          WHERE s.run_id = 'seg_2024_12' AND s.latent_cluster IS NOT NULL),
+long AS (SELECT latent_cluster, 'region' AS attribute, region AS value FROM shops
+         UNION ALL SELECT latent_cluster, 'shop_format', shop_format FROM shops
+         UNION ALL SELECT latent_cluster, 'shop_size', shop_size FROM shops)
+SELECT latent_cluster, attribute, value, COUNT(*)::BIGINT AS n_shops,
+       COUNT(*) / (SELECT COUNT(*) FROM shops s WHERE s.latent_cluster = long.latent_cluster) AS share_of_segment,
+       (SELECT COUNT(*) FROM long o WHERE o.attribute = long.attribute AND o.value IS NOT DISTINCT FROM long.value)
+         / (SELECT COUNT(*) FROM shops) AS share_overall
+FROM long GROUP BY latent_cluster, attribute, value
+"""

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from shopseg.functions import cluster_label
 from shopseg.operators import autoencoder as ae
 from shopseg.operators import density, scaling
+from shopseg.operators.features import shop_features
 from shopseg.operators.neighbors import knn
+from shopseg.operators.segments import adjusted_rand_index, cluster_profile, cluster_summary
 from shopseg.operators.spanning_tree import minimum_spanning_tree
 from shopseg.plans.encoder import saved_weights, train_encoder_job
 from shopseg.plans.features import prepare_shop_features, write_feature_table
+from shopseg.plans.feed import prepare_features_with_feed
 from shopseg.schemas import FEATURES
 from shopseg.session import new_run_dir
 from shopseg.sources.embeddings import embedding_rejects as reject_rows
 from shopseg.sources.embeddings import valid_embeddings
+from shopseg.sources.sales import valid_sales
 from shopseg.sources.tables import read_embeddings, read_sales, read_scaler_params
 
 log = logging.getLogger(__name__)
@@ -174,6 +178,45 @@ def fit_raw_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit_raw_job(spark, prepare_shop_features(spark, base_dir), run)
 
 
+def segment_products_by_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density clusters of established products by their demand and the number of shops selling them.
+
+    Products take the place of shops in every step, so distinct shops are counted where shops have products.
+    """
+    run = new_run_dir(spark, "segment-products")
+    sales = valid_sales(read_sales(spark, base_dir)).filter(F.col("product_id").isNotNull())
+    swapped = sales.withColumns({"shop_id": F.col("product_id"), "product_id": F.col("shop_id")})
+    shop_features(swapped, eligible_only=True).write.mode("overwrite").parquet(f"{run}/features")
+    table = spark.read.parquet(f"{run}/features")
+    labels = fit_raw_job(spark, table, run).withColumnRenamed("raw_cluster", "demand_cluster")
+    names = {name: name.replace("unique_products", "unique_shops") for name in FEATURES}
+    return table.join(labels, "shop_id").withColumnsRenamed(names | {"shop_id": "product_id"})
+
+
+def retrain_and_compare_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster the shops with and without the newly delivered months and measure how well the segments agree."""
+    run = new_run_dir(spark, "retrain")
+    params, weights = read_scaler_params(spark, base_dir), saved_weights(spark, base_dir)
+    tables = {"before": prepare_shop_features(spark, base_dir), "after": prepare_features_with_feed(spark, base_dir)}
+    for name, table in tables.items():
+        latent = fit_latent_job(spark, table, params, weights, f"{run}/{name}/latent")
+        raw = fit_raw_job(spark, table, f"{run}/{name}/raw")
+        strength = F.lit(None).cast("double")
+        (latent.join(raw, "shop_id", "full")
+         .withColumns({"latent_cluster_strength": strength, "raw_cluster_strength": strength})
+         .write.mode("overwrite").parquet(f"{run}/labels/run_id={name}"))
+    labels = spark.read.parquet(f"{run}/labels")
+    summary = cluster_summary(labels)
+    out = adjusted_rand_index(spark, labels, "before", "after")
+    for name in tables:
+        out = out.join(summary.filter(F.col("run_id") == name).select(
+            "method", F.col("n_clusters").alias(f"n_clusters_{name}"),
+            F.col("noise_ratio").alias(f"noise_ratio_{name}")), "method", "left")
+    return out.fillna(0, [f"{c}_{name}" for c in ("n_clusters", "noise_ratio") for name in tables]).select(
+        "method", "n_clusters_before", "n_clusters_after", "noise_ratio_before", "noise_ratio_after",
+        "n_shops", "adjusted_rand_index")
+
+
 def insights_report(predictions: DataFrame) -> DataFrame:
     """Per model and cluster: mean, median, std of every unscaled feature, label, type and size.
 
@@ -182,8 +225,6 @@ def insights_report(predictions: DataFrame) -> DataFrame:
     the id column of the other model is null. ``cluster_type`` names the id column in
     use; rows are ordered by it, then by cluster, noise first.
     """
-    from shopseg.operators.segments import cluster_profile
-
     parts = []
     for label in ("latent_cluster", "raw_cluster"):
         prof = cluster_profile(predictions.select("shop_id", *FEATURES),

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["shop_sales", "sales_feed_lines", "shop_embeddings", "shop_segments",
+TABLES = ["shop_sales", "sales_feed_lines", "shop_embeddings", "shop_segments", "shop_attributes",
           "scaler_params", "encoder_weights"]
 
 

@@ -23,6 +23,9 @@ CASES = [
     (plans.segment_stability_index, plans.SEGMENT_STABILITY_INDEX_SQL),
     (plans.cluster_share_drift, plans.CLUSTER_SHARE_DRIFT_SQL),
     (plans.monthly_sales_by_segment, plans.MONTHLY_SALES_BY_SEGMENT_SQL),
+    (plans.carry_over_segment_numbers, plans.CARRY_OVER_SEGMENT_NUMBERS_SQL),
+    (plans.cluster_exemplars, plans.CLUSTER_EXEMPLARS_SQL),
+    (plans.segment_attribute_crosstab, plans.SEGMENT_ATTRIBUTE_CROSSTAB_SQL),
 ]
 
 
