@@ -34,7 +34,8 @@ def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable sales rows, NaN quantities as null, repeated rows kept."""
+    """Usable sales rows, NaN quantities as null, repeated rows kept; the other rows are written to a quarantine."""
+    sales_rejects(spark, base_dir).write.parquet(f"{new_run_dir(spark, 'valid-sales')}/sales_quarantine")
     return _valid(spark, base_dir).select(*SALES_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from shopseg.operators.neighbors import knn
 from shopseg.operators.segments import adjusted_rand_index, cluster_profile, cluster_summary
 from shopseg.operators.spanning_tree import minimum_spanning_tree
 from shopseg.plans.encoder import saved_weights, train_encoder_job
-from shopseg.plans.features import prepare_shop_features, write_feature_table
+from shopseg.plans.features import feature_order, prepare_shop_features, to_feature_matrix, write_feature_table
 from shopseg.plans.feed import prepare_features_with_feed
 from shopseg.schemas import FEATURES
 from shopseg.session import new_run_dir
@@ -145,7 +145,8 @@ def segment_embeddings_end_to_end(spark: SparkSession, base_dir: str) -> DataFra
 # ------------------------------------------------------------ shop segmentation
 
 def _vectors(table: DataFrame, params: DataFrame) -> DataFrame:
-    matrix = table.select("shop_id", F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))
+    """Scaled vectors of complete rows, in the order the scaler was saved with (a scaler fitted on no rows has none)."""
+    matrix = to_feature_matrix(table, feature_order(params) or FEATURES)
     return ae.complete_vectors(scaling.apply_scaler(matrix, params), "scaled")
 
 

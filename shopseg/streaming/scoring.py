@@ -9,7 +9,7 @@ from shopseg.operators import autoencoder as ae
 from shopseg.operators import density
 from shopseg.operators import features as feature_ops
 from shopseg.operators import scaling
-from shopseg.schemas import FEATURES
+from shopseg.plans.features import feature_order, prepare_shop_features, to_feature_matrix
 from shopseg.sources import upsert
 from shopseg.sources import sales as sales_source
 from shopseg.streaming.sales_stream import feed_stream, read_lines_stream, single_file_glob
@@ -25,6 +25,7 @@ def scoring_stream(spark: SparkSession, lines: DataFrame, history: DataFrame, pa
     ingested so far; shops that are not eligible any more lose their score.
     """
     n_train = max(1, model.points.count())
+    order = feature_order(params)
 
     def on_batch(new_rows: DataFrame, batch_id: int) -> None:
         changed = sales_source.valid_sales(new_rows).select("shop_id").distinct().persist()
@@ -35,7 +36,7 @@ def scoring_stream(spark: SparkSession, lines: DataFrame, history: DataFrame, pa
         rows = sales_source.valid_sales(history.unionByName(ingested.select(*history.columns))).join(
             changed, "shop_id", "left_semi")
         table = feature_ops.shop_features(rows, eligible_only=True)
-        matrix = table.select("shop_id", F.array(*FEATURES).alias("features"))
+        matrix = to_feature_matrix(table, order)
         scaled = ae.complete_vectors(scaling.apply_scaler(matrix, params), "scaled")
         latent = ae.encode(scaled, weights).withColumnRenamed("latent", "vector")
         latent.write.mode("overwrite").parquet(f"{store}/latent/{batch_id}")
@@ -52,7 +53,6 @@ def scoring_stream(spark: SparkSession, lines: DataFrame, history: DataFrame, pa
 def score_new_shops_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit a latent clusterer with the saved scaler and encoder, then score shops as deliveries arrive."""
     from shopseg.plans.encoder import saved_weights
-    from shopseg.plans.features import prepare_shop_features
     from shopseg.plans.segmentation import fit_latent_job
     from shopseg.session import new_run_dir
     from shopseg.sources.tables import read_sales, read_scaler_params
