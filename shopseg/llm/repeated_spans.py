@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +47,14 @@ def sentence_runs(text: Column) -> Column:
     Structs of at, n (sentences), span (a hash) and again (whether the text has it before).
     """
 
-    def runs(text: str | None) -> list[dict[str, int]]:
+    def runs(text: str | None) -> tuple[np.ndarray, ...]:
         from xxhash import xxh3_64_intdigest
 
         ends = sentence_ends(text or "")
         sentences = [text[a:b].split() for a, b in zip([0, *ends], ends)]
         joined = [" ".join(words) for words in sentences]
-        sizes, found, seen, end, words = [len(w) for w in sentences], [], set(), 0, 0
+        sizes, seen, end, words = [len(w) for w in sentences], set(), 0, 0
+        counts, spans, again = array("i"), array("q"), array("b")
         for at, size in enumerate(sizes):
             while end < len(sizes) and (end - at < SPAN_SENTENCES or words < SPAN_WORDS):
                 words += sizes[end]
@@ -59,12 +62,19 @@ def sentence_runs(text: Column) -> Column:
             if end - at < SPAN_SENTENCES or words < SPAN_WORDS:
                 break
             span = xxh3_64_intdigest("\n".join(joined[at:end])) - (1 << 63)
-            found.append({"at": at, "n": end - at, "span": span, "again": span in seen})
+            counts.append(end - at)
+            spans.append(span)
+            again.append(span in seen)
             seen.add(span)
             words -= size
-        return found
-
-    return F.pandas_udf(lambda texts: texts.map(runs), "array<struct<at: int, n: int, span: long, again: boolean>>")(text)
+        return (np.arange(len(spans), dtype="int32"), np.array(counts, "int32"), np.array(spans, "int64"),
+                np.array(again, "bool"))
+
+    # Plain arrays of numbers keep a batch of texts small in the Python worker; Spark zips them to structs.
+    columns = ["at", "n", "span", "again"]
+    found = F.pandas_udf(lambda texts: pd.DataFrame([runs(t) for t in texts], columns=columns),
+                         "at array<int>, n array<int>, span array<long>, again array<boolean>")(text)
+    return F.arrays_zip(*[found[c] for c in columns]).cast("array<struct<at: int, n: int, span: long, again: boolean>>")
 
 
 def _without(text: Column, sentences: Column) -> Column:
