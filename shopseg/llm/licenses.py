@@ -9,10 +9,12 @@ reported as a two-clause one.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Normalised phrase of a licence sentence, and its identifier. Of several that fit a sentence, the first counts.
+#: Normalised phrase of a licence sentence, and its identifier. Of several that begin at one word, the longest counts.
 SENTENCES = [
     ("licensed under cc by nc 4 0", "CcByNc4"),
     ("licensed under cc by sa 4 0", "CcBySa4"),
@@ -61,23 +63,33 @@ RULES = [
 KEYWORDS = ["licen", "permission", "redistribution", "copyright", "creative commons", "endorse", "rights reserved"]
 
 
+#: Marks the end of a sentence in normalised texts.
+END = "\ue000"
+
+
+def _any_of(phrases: list[str]) -> str:
+    """Regular expression for the longest of some phrases, read word by word."""
+    split = sorted(p.split(" ", 1) for p in set(phrases))
+    branches = []
+    for word, group in groupby(split, lambda p: p[0]):
+        rests = [p[1] for p in group if len(p) > 1]
+        whole = len(rests) < sum(p[0] == word for p in split)
+        branches.append(f"{word}(?= )" + (f"(?: {_any_of(rests)})" + "?" * whole if rests else ""))
+    return f"(?:{'|'.join(branches)})"
+
+
 def licence_sentences(text: Column) -> Column:
-    """Identifiers of the licence sentences of a text, in its order (array<string>)."""
+    """Identifiers of all licence phrases of a text, in its order (array<string>)."""
     lowered = F.lower(text)
     suspect = F.lit(False)
     for word in KEYWORDS:
         suspect = suspect | F.contains(lowered, F.lit(word))
-    sentences = F.split(lowered, r"(?<=[.!?;:])\s+|\n\s*\n")
-
-    def identify(sentence: Column) -> Column:
-        plain = F.concat(F.lit(" "), F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-        found = F.lit(None).cast("string")
-        for phrase, name in reversed(SENTENCES):
-            found = F.when(F.contains(plain, F.lit(f" {phrase} ")), F.lit(name)).otherwise(found)
-        return found
-
-    return F.when(suspect, F.filter(F.transform(sentences, identify), lambda s: s.isNotNull())).otherwise(
-        F.array().cast("array<string>"))
+    plain = F.regexp_replace(lowered, r"(?<=[.!?;:])\s+|\n\s*\n", f" {END} ")
+    plain = F.regexp_replace(F.concat(F.lit(" "), plain, F.lit(" ")), rf"[^\p{{L}}\p{{N}}{END}]+", " ")
+    names = F.str_to_map(F.lit(",".join(f"{phrase}:{name}" for phrase, name in SENTENCES)))
+    phrases = rf"(?<= ){_any_of([p for p, _ in SENTENCES])}"
+    found = F.transform(F.regexp_extract_all(plain, F.lit(phrases), F.lit(0)), lambda phrase: names[phrase])
+    return F.when(suspect, found).otherwise(F.array().cast("array<string>"))
 
 
 def found_licences(docs: DataFrame) -> DataFrame:

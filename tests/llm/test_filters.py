@@ -105,6 +105,15 @@ def test_licences(spark):
     assert all(any(k in phrase for k in licenses.KEYWORDS) for phrase, _ in licenses.SENTENCES)
 
 
+def found(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in licenses.found_licences(docs).orderBy("doc_id").collect()]
+
+
+def test_every_licence_of_a_sentence(spark):
+    assert found(spark, ["Code released under the MIT License\nDocs licensed under CC BY 4.0"]) == [["CC-BY-4.0", "MIT"]]
+
+
 def test_url_rules(spark):
     cases = {None: ("", "", None, "allow"), "no mark": ("", "", None, "allow"), "http://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
              "http://example.net/de/": ("example.net", "/de/", "net/", "block"), "http://example.net": ("example.net", "", None, "allow"),
