@@ -110,8 +110,24 @@ def found(spark, texts):
     return [r.licences for r in licenses.found_licences(docs).orderBy("doc_id").collect()]
 
 
+def test_licence_notices_and_tags(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as "
+              "published by\n * the Free Software Foundation{} either version {} of the License, or\n * (at your option) any later version.")
+    cases = {
+        notice.format("", ",", "3"): ["GPL-3.0"], notice.format("", ";", "2"): ["GPL-2.0"], notice.format("Lesser ", ";", "2.1"): ["LGPL-2.1"],
+        notice.format("Affero ", ",", "3"): ["AGPL-3.0"], "// SPDX-License-Identifier: GPL-2.0-or-later OR MIT\nint a;": ["GPL-2.0", "MIT"],
+        "# SPDX-License-Identifier: Apache-2.0\n# Written with MIT": ["Apache-2.0"], '{"license": "MIT"}': ["MIT"],
+        "subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"], "GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "To the extent possible under law: CC0 1.0 Universal": ["CC0-1.0"], "Creative Commons Attribution-ShareAlike 3.0 Unported": ["CC-BY-SA-3.0"],
+        "https://creativecommons.org/licenses/by-nc-nd/2.5/": ["CC-BY-NC-ND-2.5"], "under the GNU General Public License": [],
+        "Sie kam mit der License: danach ging sie mit ihm.": [], "He left MIT. License plates cost 2 dollars.": []}
+    assert dict(zip(cases, found(spark, cases))) == cases
+
+
 def test_every_licence_of_a_sentence(spark):
-    assert found(spark, ["Code released under the MIT License\nDocs licensed under CC BY 4.0"]) == [["CC-BY-4.0", "MIT"]]
+    texts = ["Code released under the MIT License\nDocs licensed under CC BY 4.0", "Licensed under either of Apache License, Version 2.0 or MIT license.",
+             "Under the GNU General Public License version 2 or the Mozilla Public License version 1.1"]
+    assert found(spark, texts) == [["CC-BY-4.0", "MIT"], ["Apache-2.0", "MIT"], ["GPL-2.0", "MPL-1.1"]]
 
 
 def test_url_rules(spark):
