@@ -154,7 +154,7 @@ RULES = [
 ]
 
 #: Every known phrase has a word that begins like this; texts without one need no search.
-KEYWORDS = ["licen", "permission", "redistribution", "copyright", "creative commons", "endorse", "rights reserved", "released", "distributed", "available",
+KEYWORDS = ["licen", "permission", "redistribution", "copyright", "creative", "endorse", "reserved", "released", "distributed", "available",
             "advertising", "attribution", "gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "cddl", "eupl", "ofl", "cc", "bsd", "liable", "substantial"]
 
 #: Marks in normalised texts: the end of a sentence, and the start of a tag's licences.

@@ -130,6 +130,10 @@ def test_every_licence_of_a_sentence(spark):
     assert found(spark, texts) == [["CC-BY-4.0", "MIT"], ["Apache-2.0", "MIT"], ["GPL-2.0", "MPL-1.1"]]
 
 
+def test_licence_names_across_lines(spark):
+    assert found(spark, ["Creative\nCommons Attribution 4.0 International", "All rights\nreserved", "_CC\nBY 4.0_"]) == [["CC-BY-4.0"], [], ["CC-BY-4.0"]]
+
+
 def test_url_rules(spark):
     cases = {None: ("", "", None, "allow"), "no mark": ("", "", None, "allow"), "http://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
              "http://example.net/de/": ("example.net", "/de/", "net/", "block"), "http://example.net": ("example.net", "", None, "allow"),
