@@ -19,23 +19,66 @@ SPAN_WORDS = 25
 #: Longer sentences are cut behind words chosen by their hash, so that copies are cut alike in any context.
 LONG_SENTENCE_WORDS = 12
 CUT_ONE_IN = 6
+#: Where no word is chosen for longer than this, the least hash of three words within each window is.
+UNCUT_WORDS, WINDOW = 24, 12
 SENTENCE_END = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
 GAP = re.compile(r"\s+")
+#: Characters of scripts without spaces between words (Thai to Tibetan, Burmese, Khmer, Japanese, Chinese); so many count as a word.
+DENSE = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uffef\U00020000-\U0003ffff"
+WORD_CHARACTERS = 2
+DENSE_CHARACTER = re.compile(f"[{DENSE}]")
+DENSE_SENTENCE_END = re.compile(SENTENCE_END.pattern + r"|(?<=[。！？｡។။།])\s*")
+DENSE_UNIT = re.compile(rf"([{DENSE}]|[^\s{DENSE}]+)\s*")
+
+
+def _least_in_windows(codes: list[int]) -> list[int]:
+    """Positions of the last least hash of three neighbours in each window; they depend on nothing farther away."""
+    if len(codes) < WINDOW + 2:
+        return []
+    c = np.array(codes, "uint64")
+    mixed = (c[2:] * np.uint64(0x9E3779B97F4A7C15) + c[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + c[:-2] * np.uint64(0x165667B19E3779F9))[::-1]
+    least = np.lib.stride_tricks.sliding_window_view(mixed, WINDOW).argmin(axis=1) + np.arange(len(mixed) - WINDOW + 1)
+    return (len(codes) - 1 - np.unique(least)[::-1]).tolist()
+
+
+def _cuts(sentence: str, dense: bool) -> list[int]:
+    """Where a long sentence is cut, in order."""
+    if dense:
+        units = [(crc32(m[1].encode()), m.end()) for m in DENSE_UNIT.finditer(sentence)]
+        one_in, uncut = CUT_ONE_IN * WORD_CHARACTERS, UNCUT_WORDS * WORD_CHARACTERS
+    else:
+        units, word, one_in, uncut = [], 0, CUT_ONE_IN, UNCUT_WORDS
+        for gap in GAP.finditer(sentence):
+            units.append((crc32(sentence[word:gap.start()].encode()), gap.end()))
+            word = gap.end()
+    cuts, last = [], 0
+    for i, (code, end) in enumerate(units):
+        if code % one_in == 0:
+            if i - last > uncut:
+                cuts += [units[last + k][1] for k in _least_in_windows([c for c, _ in units[last:i]])]
+            cuts.append(end)
+            last = i + 1
+    if len(units) - last > uncut:
+        cuts += [units[last + k][1] for k in _least_in_windows([c for c, _ in units[last:]])]
+    return [cut for cut in cuts if cut < len(sentence)]
+
+
+def _size(sentence: str) -> float:
+    """Words of a sentence; characters of scripts without spaces count as parts of one."""
+    characters = len(DENSE_CHARACTER.findall(sentence))
+    return len(DENSE_UNIT.findall(sentence)) - characters + characters / WORD_CHARACTERS
 
 
 def sentence_ends(text: str) -> list[int]:
     """Where each sentence ends, the white space after it included; the last end is the text's."""
-    ends, start = [], 0
-    for end in [*[m.end() for m in SENTENCE_END.finditer(text)], len(text)]:
+    ends, start, any_dense = [], 0, not text.isascii() and DENSE_CHARACTER.search(text) is not None
+    for end in [*[m.end() for m in (DENSE_SENTENCE_END if any_dense else SENTENCE_END).finditer(text)], len(text)]:
         if end == start:
             continue
         sentence = text[start:end]
-        if sentence.count(" ") >= LONG_SENTENCE_WORDS:
-            words = 0
-            for gap in GAP.finditer(sentence):
-                if crc32(sentence[words:gap.start()].encode()) % CUT_ONE_IN == 0 and gap.end() < len(sentence):
-                    ends.append(start + gap.end())
-                words = gap.end()
+        dense = any_dense and DENSE_CHARACTER.search(sentence) is not None
+        if (_size(sentence) if dense else sentence.count(" ")) >= LONG_SENTENCE_WORDS:
+            ends += [start + cut for cut in _cuts(sentence, dense)]
         ends.append(end)
         start = end
     return ends
@@ -53,7 +96,8 @@ def sentence_runs(text: Column) -> Column:
         ends = sentence_ends(text or "")
         sentences = [text[a:b].split() for a, b in zip([0, *ends], ends)]
         joined = [" ".join(words) for words in sentences]
-        sizes, seen, end, words = [len(w) for w in sentences], set(), 0, 0
+        dense = not (text or "").isascii() and DENSE_CHARACTER.search(text) is not None
+        sizes, seen, end, words = [_size(s) for s in joined] if dense else [len(w) for w in sentences], set(), 0, 0
         counts, spans, again = array("i"), array("q"), array("b")
         for at, size in enumerate(sizes):
             while end < len(sizes) and (end - at < SPAN_SENTENCES or words < SPAN_WORDS):

@@ -1,13 +1,14 @@
 """Duplicate searches against brute force on small made-up rows."""
 
 import random
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from shopseg.llm import simhash
 from shopseg.llm.components import connected_components
-from shopseg.llm.repeated_spans import without_repeats
+from shopseg.llm.repeated_spans import CUT_ONE_IN, without_repeats
 from shopseg.llm.vector_duplicates import linked_vectors
 
 
@@ -71,6 +72,22 @@ def test_repeated_passages(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_without_spaces_or_of_few_words(spark):
+    rnd = random.Random(7)
+    signs = lambda n: "".join(chr(rnd.randrange(0x4E00, 0x5200)) for _ in range(n))
+    # Made-up Chinese text, and junk of words that are never chosen for a cut by themselves.
+    chinese, long_one = "".join(signs(14) + "。" for _ in range(8)), signs(160)
+    dull = [w for w in (f"w{i}" for i in range(60)) if crc32(w.encode()) % CUT_ONE_IN][:5]
+    junk = lambda n: "".join(rnd.choice(dull) + " " for _ in range(n))
+    shared = junk(100)
+    rows = [(1, signs(30) + "。" + chinese), (2, signs(40) + "。" + chinese + signs(20)), (3, signs(50) + long_one), (4, signs(33) + long_one + signs(9)),
+            (5, junk(70) + shared + junk(40)), (6, junk(45) + shared + junk(60))]
+    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in (1, 3, 5)] == [rows[i][1] for i in (0, 2, 4)]
+    assert found[2] == rows[1][1].replace(chinese, "")
+    assert len(found[4]) < 42 + 80 and len(found[6].split()) < 105 + 50
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
