@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from shopseg.llm.collocations import SCORE, collocations, strongest
+from shopseg.llm.collocations import SCORE, collocations, phrase_counts, strongest
 
 
 def plain_collocations(rows, least, longest=5):
@@ -44,6 +44,14 @@ def test_collocations_equal_plain_counts(spark):
         assert first == [(i + 1, p.decode()) for i, (_, _, p) in enumerate(order)]
 
 
+def test_phrases_with_one_fingerprint_are_told_apart(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["en", "de"]), " ".join(f"w{rnd.randrange(9)}" for _ in range(60))) for _ in range(60)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    counts = [sorted(map(tuple, phrase_counts(docs, 9, 3, width).collect())) for width in (64, 9)]
+    assert counts[0] == counts[1] and len(counts[0]) > 150
+
+
 def test_collocations_of_an_empty_table(spark):
     assert strongest(collocations(spark.createDataFrame([], "lang string, text string"))).count() == 0
 
