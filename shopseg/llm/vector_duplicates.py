@@ -18,42 +18,58 @@ MIN_COSINE = 0.95
 SHARD_VECTORS = 100_000
 LEAST_SHARDS = 4
 QUERY_VECTORS = 20_000
-FIRST_BEAM = 32
-#: Queries compared with a whole shard by brute force, and the share of their links that a beam must find.
+FIRST_BEAM = 12
+#: A query with more near vectors than this lies in a dense group: it is compared with its whole shard instead.
+WIDEST_BEAM = 512
+#: Queries compared with a whole shard by brute force, and the mean share of their links that a beam must find.
 AUDIT_QUERIES, AUDIT_RECALL = 128, 0.99
 #: Single precision errs by less than this.
 SLACK = 1e-4
+#: Queries compared with a whole shard at a time.
+COMPARED = 128
+
+
+def search_graph(graph: VectorGraph, queries: np.ndarray, asked: np.ndarray, beam: int, least: float):
+    """Candidates from the graph for the ``asked`` queries: query positions, node positions, and the queries that need more than a beam.
+
+    A beam whose last vector still qualifies is too narrow for its query and is widened.
+    """
+    n, found, todo = len(graph.vectors), [(np.zeros(0, np.int64), np.zeros(0, np.int64))], asked
+    while len(todo) and beam <= min(WIDEST_BEAM, n):
+        again = []
+        rows = max(16, BATCH * FIRST_BEAM // beam)
+        for at in range(0, len(todo), rows):
+            part = todo[at:at + rows]
+            nodes, sims = graph.search(queries[part], beam)
+            full = sims[:, -1] >= least - SLACK
+            again.append(part[full])
+            row, column = np.nonzero((sims >= least - SLACK) & ~full[:, None])
+            found.append((part[row], nodes[row, column]))
+        todo, beam = np.concatenate(again), 4 * beam
+    linked, near = (np.concatenate(x) for x in zip(*found))
+    return linked, near, todo
 
 
 def find_near(graph: VectorGraph, queries: np.ndarray, least: float):
-    """Nodes within cosine ``least`` (less the slack) of each query: yields (query positions, node positions).
+    """Candidates within cosine ``least`` (less the slack) of each query, see ``search_graph``.
 
-    A beam whose last vector still qualifies is too narrow for its query and is widened. Then
-    some queries, those with links first, are compared with all vectors; if too many of their
-    links are missing, all queries are searched again with a wider beam.
+    Some queries, those with links first, are compared with all vectors. While too many of their
+    links are missing, all queries are searched again with a wider beam; if the widest fails as
+    well, every query needs the comparison with the whole shard.
     """
-    n, beam = len(graph.vectors), FIRST_BEAM
-    while True:
-        found, todo, wide = [], np.arange(len(queries)), min(beam, n)
-        while len(todo):
-            again = []
-            rows = max(16, BATCH * FIRST_BEAM // wide)
-            for at in range(0, len(todo), rows):
-                part = todo[at:at + rows]
-                nodes, sims = graph.search(queries[part], wide)
-                full = (sims[:, -1] >= least - SLACK) & (wide < n)
-                again.append(part[full])
-                row, column = np.nonzero((sims >= least - SLACK) & ~full[:, None])
-                found.append((part[row], nodes[row, column]))
-            todo, wide = np.concatenate(again), min(4 * wide, n)
-        linked, near = (np.concatenate(x) for x in zip(*found))
+    beam, every = FIRST_BEAM, np.arange(len(queries))
+    while beam <= WIDEST_BEAM:
+        linked, near, dense = search_graph(graph, queries, every, beam, least)
         counts = np.bincount(linked, minlength=len(queries))
-        audit = np.argsort(counts == 0, kind="stable")
-        audit = np.concatenate([audit[:AUDIT_QUERIES // 2], audit[-AUDIT_QUERIES // 2:]])
-        true = sum(int(((queries[i] @ graph.vectors.T) >= least + SLACK).sum()) for i in audit)
-        if beam >= n or counts[audit].sum() >= AUDIT_RECALL * true:
-            return linked, near
+        sparse = np.setdiff1d(every, dense)
+        audit = sparse[np.argsort(counts[sparse] == 0, kind="stable")]
+        audit = np.unique(np.concatenate([audit[:AUDIT_QUERIES // 2], audit[-AUDIT_QUERIES // 2:]]))
+        true = ((queries[audit] @ graph.vectors.T) >= least + SLACK).sum(axis=1)
+        recall = np.minimum(counts[audit], true)[true > 0] / true[true > 0]
+        if not len(recall) or recall.mean() >= AUDIT_RECALL:
+            return linked, near, dense
         beam *= 4
+    return linked[:0], near[:0], every
 
 
 def _unit(embeddings) -> np.ndarray:
@@ -70,20 +86,54 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"size": [rows["size"][0]], "shard": [rows["shard"][0]], "graph": [content]})
 
 
+class _Groups:
+    """Union-find over a shard's vectors and the queries that ask it; keeps the links that join two groups."""
+
+    def __init__(self, nodes: int, queries: int):
+        self.group = np.arange(nodes + queries)
+        self.nodes, self.links = nodes, []
+
+    def join(self, query: int, near: np.ndarray) -> None:
+        """Join a query with the nodes near to it."""
+        own = self.group[self.nodes + query]
+        apart = near[self.group[near] != own]
+        if len(apart):
+            groups, first = np.unique(self.group[apart], return_index=True)
+            self.links += [(query, node) for node in apart[first].tolist()]
+            merged = np.zeros(len(self.group), dtype=bool)
+            merged[groups] = True
+            self.group[merged[self.group]] = own
+
+
 def _search(least: float):
     def search(graphs: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        links, counts = [], np.zeros(len(asked), dtype=np.int64)
-        if len(graphs) and len(asked):
-            graph, exact, ids, copies = pickle.loads(graphs["graph"][0])
-            queries, names = _unit(asked["embedding"]), asked["id"].to_numpy()
-            rows, nodes = find_near(graph, queries.astype(np.float32), least)
-            for at in range(0, len(rows), 1 << 16):
-                row, node = rows[at:at + (1 << 16)], nodes[at:at + (1 << 16)]
-                true = (np.einsum("ij,ij->i", queries[row], exact[node]) >= least) & (names[row] != ids[node])
-                np.add.at(counts, row[true], copies[node[true]])
-                links.append(np.stack([names[row[true]], ids[node[true]]], axis=1))
-        pairs = _forest(np.concatenate(links)) if links else []
-        out = [(a, b, 0) for a, b in pairs] + [(a, a, n) for a, n in zip(asked["id"], counts) if n]
+        if not len(graphs) or not len(asked):
+            return pd.DataFrame({"a": [], "b": [], "n": []})
+        graph, exact, ids, copies = pickle.loads(graphs["graph"][0])
+        queries, names = _unit(asked["embedding"]), asked["id"].to_numpy()
+        rough = queries.astype(np.float32)
+        counts, groups = np.zeros(len(asked), dtype=np.int64), _Groups(len(ids), len(asked))
+        rows, nodes, dense = find_near(graph, rough, least)
+        links, repeated = [], np.flatnonzero(copies > 1)
+        for at in range(0, len(rows), 1 << 16):
+            row, node = rows[at:at + (1 << 16)], nodes[at:at + (1 << 16)]
+            true = (np.einsum("ij,ij->i", queries[row], exact[node]) >= least) & (names[row] != ids[node])
+            np.add.at(counts, row[true], copies[node[true]])
+            links.append(np.stack([names[row[true]], ids[node[true]]], axis=1))
+        for at in range(0, len(dense), COMPARED):
+            part = dense[at:at + COMPARED]
+            cosines = rough[part] @ graph.vectors.T
+            near = cosines >= least
+            # Where single precision can't tell, double precision decides.
+            row, node = np.nonzero(np.abs(cosines - least) < SLACK)
+            near[row, node] = np.einsum("ij,ij->i", queries[part[row]], exact[node]) >= least
+            near &= names[part][:, None] != ids
+            counts[part] += np.count_nonzero(near, axis=1) + near[:, repeated] @ (copies[repeated] - 1)
+            for query, mask in zip(part.tolist(), near):
+                groups.join(query, np.flatnonzero(mask))
+        query, node = np.array(groups.links, dtype=np.int64).reshape(-1, 2).T
+        links.append(np.stack([names[query], ids[node]], axis=1))
+        out = [(a, b, 0) for a, b in _forest(np.concatenate(links))] + [(a, a, n) for a, n in zip(asked["id"], counts) if n]
         return pd.DataFrame(out, columns=["a", "b", "n"])
 
     return search

@@ -101,28 +101,36 @@ class VectorGraph:
         nodes, sims = np.full((rows, beam), -1, dtype=np.int32), np.full((rows, beam), -3, dtype=np.float32)
         done = np.ones((rows, beam), dtype=bool)
         nodes[:, 0], sims[:, 0], done[:, 0] = start, np.einsum("ij,ij->i", queries, self.vectors[start]), False
-        seen = np.zeros((rows, known), dtype=bool)
-        seen[np.arange(rows), start] = True
+        # For each query and node, the place at which it was met; of a node met twice at once, the last place counts.
+        met = np.zeros((rows, known), dtype=np.int16)
+        met[np.arange(rows), start] = -1
         live = np.arange(rows)
         step = min(4, beam)
         while len(live):
             # The best nodes not yet looked at; the beam is sorted, so these come first.
-            pick = np.argsort(done[live], axis=1, kind="stable")[:, :step]
-            fresh = ~np.take_along_axis(done[live], pick, axis=1)
+            looked = done[live]
+            pick = np.argsort(looked, axis=1, kind="stable")[:, :step]
+            fresh = ~np.take_along_axis(looked, pick, axis=1)
             from_nodes = np.where(fresh, np.take_along_axis(nodes[live], pick, axis=1), -1)
-            done[live[:, None], pick] = True
             next_nodes = np.where(from_nodes[..., None] >= 0, table[from_nodes], -1).reshape(len(live), -1)
-            next_nodes[next_nodes >= known] = -1
-            next_nodes[(next_nodes >= 0) & seen[live[:, None], next_nodes]] = -1
-            next_nodes[_repeats(next_nodes)] = -1
-            row, column = np.nonzero(next_nodes >= 0)
-            seen[live[row], next_nodes[row, column]] = True
+            row, column = np.nonzero((next_nodes >= 0) & (next_nodes < known))
+            node, query, place = next_nodes[row, column], live[row], (column + 1).astype(np.int16)
+            new = met[query, node] == 0
+            row, column, node, query, place = row[new], column[new], node[new], query[new], place[new]
+            met[query, node] = place
+            new = met[query, node] == place
+            row, column, node, query = row[new], column[new], node[new], query[new]
+            # The new nodes of each query, moved to the left.
+            column = np.arange(len(row)) - np.searchsorted(row, row)
+            next_nodes = np.full((len(live), column.max(initial=0) + 1), -1, dtype=np.int32)
+            next_nodes[row, column] = node
             near = np.full(next_nodes.shape, -3, dtype=np.float32)
-            near[row, column] = np.einsum("ij,ij->i", queries[live[row]], self.vectors[next_nodes[row, column]])
+            near[row, column] = np.einsum("ij,ij->i", queries[query], self.vectors[node])
             all_nodes = np.concatenate([nodes[live], next_nodes], axis=1)
             all_sims = np.concatenate([sims[live], near], axis=1)
-            all_done = np.concatenate([done[live], next_nodes < 0], axis=1)
-            best = np.argsort(-all_sims, axis=1, kind="stable")[:, :beam]
+            looked[np.arange(len(live))[:, None], pick] = True
+            all_done = np.concatenate([looked, next_nodes < 0], axis=1)
+            best = np.argsort(-all_sims, axis=1)[:, :beam]
             nodes[live], sims[live], done[live] = (np.take_along_axis(x, best, axis=1) for x in (all_nodes, all_sims, all_done))
             live = live[~done[live].all(axis=1)]
         return nodes, sims

@@ -102,3 +102,22 @@ def test_linked_vectors(spark):
     assert all(found[i].component_id == c and found[i].n_links == degree[i] and found[i].kept == (i == c) for i, c in expected.items())
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(vectors), len(vectors) + len(odd)))
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_linked_vectors_with_a_third_in_one_group(spark):
+    rng = np.random.default_rng(4)
+    dense = rng.normal(size=16) + 0.11 * rng.normal(size=(1000, 16))
+    small = np.repeat(rng.normal(size=(700, 16)), 3, axis=0) + 0.05 * rng.normal(size=(2100, 16))
+    vectors = np.concatenate([dense, small, dense[:5], dense[:5]])
+    found = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(
+        list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    links = np.argwhere(np.triu(near, 1)).tolist()
+    expected, degree = groups(range(len(vectors)), links), near.sum(axis=1) - 1
+    counted = np.array([found[i].n_links for i in range(len(vectors))])
+    own = np.arange(len(vectors)) % 3100 >= 1000
+    # Recall for each vector, so that the links of the large group can't hide those of the small ones.
+    recall = counted[own & (degree > 0)] / degree[own & (degree > 0)]
+    assert (counted <= degree).all() and recall.mean() >= 0.99 and (counted[~own] == degree[~own]).mean() > 0.9
+    assert np.mean([found[i].component_id == c for i, c in expected.items()]) >= 0.99
