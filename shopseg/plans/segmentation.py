@@ -26,7 +26,7 @@ from shopseg.session import new_run_dir
 from shopseg.sources.embeddings import embedding_rejects as reject_rows
 from shopseg.sources.embeddings import valid_embeddings
 from shopseg.sources.sales import valid_sales
-from shopseg.sources.tables import read_embeddings, read_sales, read_scaler_params
+from shopseg.sources.tables import read_embeddings, read_sales, read_scaler_params, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -246,7 +246,11 @@ def insights_report(predictions: DataFrame) -> DataFrame:
 
 def score_and_report_job(spark: SparkSession, table: DataFrame, params: DataFrame, weights,
                          latent_model_dir: str, raw_model_dir: str, out_dir: str) -> DataFrame:
-    """Load both clusterers, label and score every shop, write predictions and the insights report."""
+    """Load both clusterers, label and score every shop, write predictions and the insights report.
+
+    Both are written below ``out_dir`` as Parquet tables, ``predictions`` and ``insights``, and
+    as CSV files with a header, ``predictions_csv`` and ``insights_csv``.
+    """
     latent_model = density.load(spark, latent_model_dir, MIN_CLUSTER_SIZE)
     raw_params = scaling.load_scaler(spark, f"{raw_model_dir}/scaler")
     raw_model = density.load(spark, f"{raw_model_dir}/model", MIN_CLUSTER_SIZE)
@@ -263,13 +267,16 @@ def score_and_report_job(spark: SparkSession, table: DataFrame, params: DataFram
                                      F.col("strength").alias("raw_cluster_strength")), "shop_id", "left"))
     preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     preds = spark.read.parquet(f"{out_dir}/predictions")
+    write_csv(preds, f"{out_dir}/predictions_csv")
     for label in ("latent_cluster", "raw_cluster"):
         r = preds.agg(F.count_distinct(F.when(F.col(label) >= 0, F.col(label))).alias("k"),
                       F.avg((F.col(label) == -1).cast("double")).alias("noise")).collect()[0]
         log.info("%s: %s clusters, noise ratio %s", label, r["k"], r["noise"])
     report = insights_report(preds)
     report.write.mode("overwrite").parquet(f"{out_dir}/insights")
-    return spark.read.parquet(f"{out_dir}/insights").orderBy("cluster_type", "latent_cluster", "raw_cluster")
+    report = spark.read.parquet(f"{out_dir}/insights").orderBy("cluster_type", "latent_cluster", "raw_cluster")
+    write_csv(report.coalesce(1), f"{out_dir}/insights_csv")
+    return report
 
 
 def score_and_report_segments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ LAMBDA_CAP = 1e12
 def to_lambda(w):
     w = np.asarray(w, dtype=np.float64)
     with np.errstate(divide="ignore"):
-        return np.where(w > 0, 1.0 / np.where(w > 0, w, 1.0), LAMBDA_CAP)
+        return np.where(w > 1 / LAMBDA_CAP, 1.0 / np.where(w > 0, w, 1.0), LAMBDA_CAP)
 
 
 def condense(u_ids: np.ndarray, v_ids: np.ndarray, w: np.ndarray, all_ids: np.ndarray, min_cluster_size: int):

@@ -229,3 +229,35 @@ def test_parameter_sweep_matches_single_fits(spark):
     assert abs(sweep[50]["noise_ratio"] - sum(c == -1 for c in fit) / len(fit)) < 1e-12
     for mcs, r in sweep.items():
         assert r["n_clusters"] <= r["n_points"] // mcs
+
+
+def test_deep_trees_are_climbed_by_jumps(spark, tmp_path):
+    from shopseg.operators import cluster_tree
+    # A chain of 11 nodes, the root last, each with a small leaf cluster beside it.
+    events = [(0, None, None, 12.0, 4)]
+    for i in range(1, 11):
+        events += [(100 + i, None, None, 12.0 - i + 0.5, 3), (i, i - 1, 100 + i, 12.0 - i, 4 + 3 * i)]
+    leaves = [(10 * node + k, node, lam + k / 10) for node, a, _, lam, _ in events if a is None for k in range(3)]
+    events = spark.createDataFrame(events, "node long, child_a long, child_b long, lam double, size long")
+    clusters, jumps = cluster_tree.select_clusters(
+        spark, events, spark.createDataFrame(leaves, "id long, node long, lam double"), str(tmp_path / "t"))
+    tree = {r["node"]: r for r in clusters.collect()}
+    assert sorted(r["step"] for r in jumps.select("step").distinct().collect()) == [0, 1, 2, 3]
+    rows = [(node * 100 + int(lam * 4), node, lam, climbs) for node in tree for lam in (0.5, 3.0, 6.25, 11.0, 20.0) for climbs in (True, False)]
+    found = cluster_tree.climb(spark.createDataFrame(rows, "row long, start long, lam double, climbs boolean").withColumn("node", F.col("start")), jumps)
+    for r in found.collect():
+        node = r["start"]
+        while r["climbs"] and tree[node]["parent"] is not None and tree[node]["birth_lambda"] >= r["lam"]:
+            node = tree[node]["parent"]
+        assert r["node"] == node
+    # The best set of clusters that don't lie inside each other, by trying every choice.
+    children = {}
+    for node, r in tree.items():
+        children.setdefault(r["parent"], []).append(node)
+
+    def best(node):
+        below = sum(best(c) for c in children.get(node, []))
+        return max(below, tree[node]["stability"]) if node != 10 else below
+
+    assert abs(sum(r["stability"] for r in tree.values() if r["selected"]) - best(10)) < 1e-9
+    assert sorted(r["cluster"] for r in tree.values() if r["selected"]) == list(range(sum(r["selected"] for r in tree.values())))
