@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-#: Encoded words kept for reuse in each Python worker (about 200 bytes each).
-WORD_CACHE = 600_000
+#: Encoded words and tested pairs of pieces kept for reuse in each Python worker (about 200 bytes each).
+WORD_CACHE = 250_000
+PAIR_CACHE = 1 << 18
 
 
 class PieceModel:
@@ -62,7 +63,7 @@ class PieceModel:
             if self._steps(piece)[1][-1] == piece:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
+        self.fits = lru_cache(maxsize=PAIR_CACHE)(self._fits)
         self.steps = lru_cache(maxsize=None)(self._steps)
         self.words: dict[str, bytes] = {}
 
@@ -195,15 +196,16 @@ def encode_pieces(text: Column, model_path: str, end: bool = True) -> Column:
     Null and empty texts give only the end id. Texts of any length are encoded
     whole. ``model_path`` must be readable on every executor.
     """
-    def encode(texts: pa.Array) -> pa.Array:
-        model = load_model(model_path)
-        last = np.array([model.end_id], dtype="<i4").tobytes() if end else b""
-        rows = [model.encode(t.as_py()) + last for t in texts]
-        offsets = np.zeros(len(rows) + 1, dtype=np.int32)
-        np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
+    return F.arrow_udf(lambda texts: _encoded(texts, model_path, end), "array<int>")(text)
+
 
-    return F.arrow_udf(encode, "array<int>")(text)
+def _encoded(texts: pa.Array, model_path: str, end: bool) -> pa.ListArray:
+    model = load_model(model_path)
+    last = np.array([model.end_id], dtype="<i4").tobytes() if end else b""
+    rows = [model.encode(t.as_py()) + last for t in texts]
+    offsets = np.zeros(len(rows) + 1, dtype=np.int32)
+    np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -216,6 +218,18 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     return F.pandas_udf(decode, "string")(ids)
 
 
+def round_trip(text: Column, model_path: str) -> Column:
+    """A struct of ``ids``, see ``encode_pieces``, and ``decoded``, their text, from one model in each Python worker."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids, decode = _encoded(texts, model_path, True), load_model(model_path).decode
+        numbers, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        decoded = pa.array([decode(numbers[a:b]) for a, b in zip(ends, ends[1:])], type=pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids: array<int>, decoded: string>")(text)
+
+
 def document_piece_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests make two runs comparable without the ids.
 
@@ -224,7 +238,7 @@ def document_piece_digests(spark: SparkSession, folder: str, tokenizer_dir: str
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    ids = docs.select("doc_id", encode_pieces(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-                      F.sha2(decode_pieces(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    done = docs.select("doc_id", round_trip(F.col("text"), path).alias("trip"))
+    return done.select("doc_id", F.size("trip.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("trip.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"))
