@@ -36,6 +36,27 @@ def fit_robust_scaler(table: DataFrame, features: list[str], exact: bool = True,
                     F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))
 
 
+#: Size of a quantile sketch: ranks read from it are off by about 0.4 % of the rows.
+SKETCH_SIZE = 800
+
+
+def feature_sketches(table: DataFrame, features: list[str], key: str = "shop_id") -> DataFrame:
+    """One quantile sketch per feature over its non-null values: feature_pos, feature, sketch.
+
+    A few kilobytes each, whatever the table's size; stored, they stand for the rows when a scaler is refitted.
+    """
+    return (long_features(table, features, key).filter(F.col("value").isNotNull()).groupBy("feature_pos", "feature")
+            .agg(F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")))
+
+
+def scaler_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Scaler parameters from any number of sketches per feature, with the number of values behind them, ``n_rows``."""
+    merged = sketches.groupBy("feature_pos", "feature").agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    low, middle, high = (F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for rank in (0.25, 0.5, 0.75))
+    return merged.select("feature_pos", "feature", middle.alias("center"), F.when(high == low, F.lit(1.0)).otherwise(high - low).alias("scale"),
+                         F.kll_sketch_get_n_double("sketch").alias("n_rows"))
+
+
 def save_scaler(params: DataFrame, path: str) -> None:
     params.select("feature_pos", "feature", "center", "scale").write.mode("overwrite").parquet(path)
 

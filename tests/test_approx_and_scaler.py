@@ -1,5 +1,6 @@
 """Approximate queries stay within their stated error; the robust scaler on small exact fixtures."""
 
+import bisect
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from shopseg.operators import scaling, stats
 from shopseg.plans import features as fplans
 from shopseg.plans import reports as rplans
+from shopseg.plans.feed import refit_scaler_with_new_shops
 
 
 def _base(scale="sf0.01"):
@@ -81,3 +83,26 @@ def test_approx_cluster_profile_exact_moments(spark):
     for k, r in exact.items():
         assert approx[k]["n_shops"] == r["n_shops"]
         assert abs(approx[k]["mean"] - r["mean"]) <= 1e-9 * max(1, abs(r["mean"]))
+
+
+def test_scaler_refitted_from_sketches_stays_within_its_rank_error(spark):
+    # Skewed values in three deliveries of different size, ties and nulls among them.
+    values = F.when(F.col("id") % 50 == 0, None).when(F.col("id") % 7 == 0, F.lit(3.0)).otherwise(F.exp(F.randn(5) * 2))
+    table = spark.range(60_000).select(F.col("id").alias("shop_id"), values.alias("a"), F.lit(4.0).alias("b")).persist()
+    parts = [table.filter(c) for c in ("shop_id < 1000", "shop_id BETWEEN 1000 AND 39999", "shop_id >= 40000", "shop_id < 0")]
+    sketches = [scaling.feature_sketches(part, ["a", "b"]) for part in parts]
+    found = {r["feature"]: r for r in scaling.scaler_from_sketches(
+        sketches[0].union(sketches[1]).union(sketches[2]).union(sketches[3])).collect()}
+    known = sorted(r["a"] for r in table.select("a").dropna().collect())
+    rank = lambda x: (bisect.bisect_left(known, x) / len(known), bisect.bisect_right(known, x) / len(known))
+    low, high = rank(found["a"]["center"])
+    assert low - 0.01 <= 0.5 <= high + 0.01 and found["a"]["n_rows"] == len(known)
+    at = lambda share: known[int(share * len(known))]
+    assert at(0.74) - at(0.26) <= found["a"]["scale"] <= at(0.76) - at(0.24)
+    assert (found["b"]["center"], found["b"]["scale"], found["b"]["n_rows"]) == (4.0, 1.0, 60_000)
+
+
+def test_scaler_after_a_delivery(spark):
+    rows = refit_scaler_with_new_shops(spark, _base("sf0.001")).collect()
+    old = {r["feature"]: r for r in rplans.scaler_fit(spark, _base("sf0.001")).collect()}
+    assert {r["feature"] for r in rows} == set(old) and all(r["scale"] > 0 for r in rows)
