@@ -25,6 +25,7 @@ from shopseg.schemas import FEATURES
 from shopseg.session import new_run_dir
 from shopseg.sources.embeddings import embedding_rejects as reject_rows
 from shopseg.sources.embeddings import valid_embeddings
+from shopseg.sources.publish import publish, read_published
 from shopseg.sources.sales import valid_sales
 from shopseg.sources.tables import read_embeddings, read_sales, read_scaler_params, write_csv
 
@@ -291,18 +292,29 @@ def score_and_report_segments(spark: SparkSession, base_dir: str) -> DataFrame:
                                 f"{run}/report")
 
 
-def full_segmentation_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages in order, each reading the previous stage's saved output; any failure stops the run."""
-    run = new_run_dir(spark, "full-run")
-    table = write_feature_table(spark, read_sales(spark, base_dir), f"{run}/features",
-                                quarantine_path=f"{run}/sales_quarantine")
+def segment_and_publish(spark: SparkSession, sales: DataFrame, run: str, place: str) -> None:
+    """All stages in order, each reading the previous stage's saved output below ``run``.
+
+    Only after the last one the features, models, predictions and insights become the newest version
+    at ``place`` (see ``sources.publish``); any failure stops the run and leaves the earlier version.
+    """
+    table = write_feature_table(spark, sales, f"{run}/features", quarantine_path=f"{run}/sales_quarantine")
     train_encoder_job(spark, table, f"{run}/encoder")
     params = scaling.load_scaler(spark, f"{run}/encoder/scaler")
     weights = ae.load_weights(spark, f"{run}/encoder/weights")
     fit_latent_job(spark, table, params, weights, f"{run}/latent_model")
     fit_raw_job(spark, table, f"{run}/raw_model")
-    return score_and_report_job(spark, table, params, weights, f"{run}/latent_model", f"{run}/raw_model",
-                                f"{run}/report")
+    score_and_report_job(spark, table, params, weights, f"{run}/latent_model", f"{run}/raw_model", f"{run}/report")
+    reports = {name: f"{run}/report/{name}" for name in ("predictions", "insights", "predictions_csv", "insights_csv")}
+    models = {name: f"{run}/{name}" for name in ("features", "encoder", "latent_model", "raw_model")}
+    publish(spark, place, models | reports)
+
+
+def full_segmentation_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment the shops from their raw sales history and return the published insights."""
+    run = new_run_dir(spark, "full-run")
+    segment_and_publish(spark, read_sales(spark, base_dir), run, f"{run}/published")
+    return read_published(spark, f"{run}/published", "insights").orderBy("cluster_type", "latent_cluster", "raw_cluster")
 
 
 # ----------------------------------------------------------- reference SQL
