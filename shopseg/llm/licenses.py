@@ -110,6 +110,7 @@ SENTENCES = [
     ("zero clause bsd", "Bsd0Ref"),
     ("permission to use copy modify and or distribute this software for any purpose", "IscGrant"),
     ("permission to use copy modify and distribute this software for any purpose", "IscGrant"),
+    ("provided that the above copyright notice and this permission notice appear in all copies", "IscNotice"),
     ("isc license", "IscRef"),
     ("zlib license", "ZlibRef"),
     ("in no event will the authors be held liable for any damages arising from the use of this software", "ZlibRef"),
@@ -128,12 +129,14 @@ TAGGED = {"mit": "MitRef", "mit 0": "Mit0Ref", "apache 2 0": "Apache2Ref", "apac
           "artistic 2 0": "Artistic2Ref"}
 
 #: Sequence of identifiers, and the licence it stands for; earlier rules take their sentences first, single sentences come last.
+#: Other identifiers may stand between those of a sequence.
 RULES = [
     (["BsdSource", "BsdBinary", "BsdAds", "BsdNames"], "BSD-4-Clause"),
     (["BsdSource", "BsdBinary", "BsdNames"], "BSD-3-Clause"),
     (["BsdSource", "BsdBinary"], "BSD-2-Clause"),
     (["MitGrant", "MitNotice"], "MIT"),
     (["Mit0Ref", "MitGrant"], "MIT-0"),
+    (["IscGrant", "IscNotice"], "ISC"),
     (["Bsd0Ref", "IscGrant"], "0BSD"),
     (["Apache2Ref", "ApacheUse"], "Apache-2.0"),
     *[([identifier.format("").replace("Ref", "Terms"), identifier.format(_short(v).replace(" ", ""))], licence.format(v))
@@ -141,7 +144,7 @@ RULES = [
     *[([identifier.format(_short(v).replace(" ", ""))], licence.format(v)) for identifier, licence, _, versions in FAMILIES for v in versions],
     (["MitRef"], "MIT"),
     (["Mit0Ref"], "MIT-0"),
-    (["IscGrant"], "ISC"),
+    (["IscGrant"], "0BSD"),
     (["IscRef"], "ISC"),
     (["Bsd0Ref"], "0BSD"),
     (["Bsd2Ref"], "BSD-2-Clause"),
@@ -197,15 +200,19 @@ def found_licences(docs: DataFrame) -> DataFrame:
     that no rule took. Null, empty and unlicensed texts have empty lists.
     """
     rows = docs.select("doc_id", F.coalesce(licence_sentences(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
-    rows = rows.withColumn("left", F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), ""))
+    # One character for each identifier, so that a sequence is a short pattern.
+    signs = {name: chr(0xE100 + i) for i, name in enumerate(dict.fromkeys([*dict(SENTENCES).values(), *TAGGED.values()]))}
+    sign = F.str_to_map(F.lit(",".join(f"{name}:{s}" for name, s in signs.items())))
+    rows = rows.withColumn("left", F.array_join(F.transform("sentences", lambda name: sign[name]), ""))
     found = []
     for i, (names, licence) in enumerate(rule for rule in RULES if len(rule[0]) > 1):
-        sequence = F.lit("".join(f"<{name}>" for name in names))
-        rows = rows.withColumn(f"rule{i}", F.when(F.contains("left", sequence), F.lit(licence)))
-        rows = rows.withColumn("left", F.replace("left", sequence, F.lit("|")))
+        sequence = [signs[name] for name in names]
+        pattern = f"([^{''.join(sequence)}]*+)".join(sequence)
+        rows = rows.withColumn(f"rule{i}", F.when(F.rlike("left", F.lit(pattern)), F.lit(licence)))
+        rows = rows.withColumn("left", F.regexp_replace("left", pattern, "".join(f"${k}" for k in range(1, len(names)))))
         found.append(f"rule{i}")
-    single = F.create_map(*[F.lit(x) for names, licence in RULES if len(names) == 1 for x in (names[0], licence)])
-    rows = rows.withColumn("single", F.transform(F.regexp_extract_all("left", F.lit("<([^>]+)>"), F.lit(1)), lambda name: single[name]))
+    single = F.str_to_map(F.lit(",".join(f"{signs[names[0]]}:{licence}" for names, licence in RULES if len(names) == 1)))
+    rows = rows.withColumn("single", F.transform(F.regexp_extract_all("left", F.lit("."), F.lit(0)), lambda s: single[s]))
     return rows.select("doc_id", "sentences",
                        F.array_sort(F.array_distinct(F.array_compact(F.concat(F.array(*found), "single")))).alias("licences"),
                        F.size(F.filter("single", lambda licence: licence.isNull())).alias("unexplained"))

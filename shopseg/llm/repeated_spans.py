@@ -137,21 +137,22 @@ def _without(text: Column, sentences: Column) -> Column:
 
 
 def repeated_sentences(docs: DataFrame) -> DataFrame:
-    """Positions of sentences within a run that occurred before: doc_id and ``sentences`` (array<int>).
+    """Positions of sentences within a run that occurred before: doc_id, ``text_hash`` and ``sentences`` (array<int>).
 
     The first occurrence of a run is the one with the smallest doc_id, then position;
-    documents without repeats have no row. Runs are counted within each task before they
+    texts without repeats have no row. Positions belong to a text, so different texts of one
+    doc_id are told apart by their hash. Runs are counted within each task before they
     are shuffled, and the repeated ones are stored, so that the join that marks them can
     split a run that very many documents share.
     """
-    spans = stored(docs.select("doc_id", F.explode(sentence_runs(F.col("text"))).alias("run"))
-                   .filter("doc_id is not null").select("doc_id", "run.*"), "spans")
+    spans = stored(docs.select("doc_id", F.hash("text").alias("text_hash"), F.explode(sentence_runs(F.col("text"))).alias("run"))
+                   .filter("doc_id is not null").select("doc_id", "text_hash", "run.*"), "spans")
     firsts = spans.filter("not again").groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stored(firsts.filter("first < last").select("span", "first"), "shared-spans")
-    later = (spans.filter("not again").join(shared, "span").filter("doc_id > first").select("doc_id", "at", "n")
-             .unionAll(spans.filter("again").select("doc_id", "at", "n")))
-    covered = later.select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("sentence"))
-    return covered.groupBy("doc_id").agg(F.sort_array(F.collect_set("sentence")).alias("sentences"))
+    later = (spans.filter("not again").join(shared, "span").filter("doc_id > first").select("doc_id", "text_hash", "at", "n")
+             .unionAll(spans.filter("again").select("doc_id", "text_hash", "at", "n")))
+    covered = later.select("doc_id", "text_hash", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("sentence"))
+    return covered.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("sentence")).alias("sentences"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -159,14 +160,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Needs ``doc_id`` and ``text``; all columns are kept, ``text`` is shortened, and
     ``removed_sentences`` counts what went (replacing a column of that name). Null and
-    empty texts stay as they are, rows without doc_id are neither searched nor changed,
-    and rows that repeat a doc_id are taken for one document. A text of repeats only
-    becomes empty.
+    empty texts stay as they are, and rows without doc_id are neither searched nor changed.
+    Rows that share a doc_id are searched each for itself, but what they share only with
+    each other stays. A text of repeats only becomes empty.
     """
     docs = docs.drop("removed_sentences")
-    marked = docs.join(repeated_sentences(docs).withColumnRenamed("sentences", "removed_sentences"), "doc_id", "left")
-    return marked.select(*[_without(F.col("text"), F.col("removed_sentences")).alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("removed_sentences"), F.lit(0)).alias("removed_sentences"))
+    repeats = repeated_sentences(docs)
+    marked = docs.join(repeats, (docs["doc_id"] == repeats["doc_id"]) & (F.hash(docs["text"]) == repeats["text_hash"]), "left")
+    return marked.select(*[_without(docs["text"], repeats["sentences"]).alias(c) if c == "text" else docs[c] for c in docs.columns],
+                         F.coalesce(F.size(repeats["sentences"]), F.lit(0)).alias("removed_sentences"))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

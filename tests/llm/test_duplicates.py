@@ -72,6 +72,18 @@ def test_repeated_passages(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_of_one_document_id_keep_their_own_passages(spark):
+    rnd = random.Random(9)
+    passage = lambda: "".join(" ".join(f"w{rnd.randrange(10**6)}" for _ in range(9)) + ". " for _ in range(8))
+    first, shared, tail, unrelated = passage(), passage(), passage(), passage() + passage()
+    rows = [(1, shared), (2, shared + tail), (2, unrelated), (3, first + first), (3, first), (2, unrelated)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.lit("a")).withColumn("sentences", F.lit(0))
+    found = without_repeats(docs)
+    assert found.columns == ["doc_id", "text", "text_hash", "sentences", "removed_sentences"]
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == sorted(
+        [(1, shared), (2, tail), (2, unrelated), (3, first), (3, first), (2, unrelated)])
+
+
 def test_repeated_passages_without_spaces_or_of_few_words(spark):
     rnd = random.Random(7)
     signs = lambda n: "".join(chr(rnd.randrange(0x4E00, 0x5200)) for _ in range(n))

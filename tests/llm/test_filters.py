@@ -130,6 +130,20 @@ def test_every_licence_of_a_sentence(spark):
     assert found(spark, texts) == [["CC-BY-4.0", "MIT"], ["Apache-2.0", "MIT"], ["GPL-2.0", "MPL-1.1"]]
 
 
+def test_licences_with_like_words_and_other_notices_between(spark):
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    isc = f"{grant}, provided that the above copyright notice and this permission notice appear in all copies."
+    source, binary = ("Redistributions of source code must retain the above copyright notice.",
+                      "Redistributions in binary form must reproduce the above copyright notice.")
+    names = "It may not be used to endorse or promote products derived from this software."
+    texts = [f"{grant}.\n\nTHE SOFTWARE IS PROVIDED AS IS", isc, f"ISC License\n\n{isc}", f"BSD Zero Clause License\n\n{grant}.",
+             f"{source} All rights reserved. {binary}", f"{source} All rights reserved. {binary} Docs are under CC BY 4.0. {names}",
+             f"{source} {binary} {source} All rights reserved. {binary} {names}", f"{binary} {source}", "All rights reserved. " * 20_000 + isc]
+    assert found(spark, texts) == [["0BSD"], ["ISC"], ["ISC"], ["0BSD"], ["BSD-2-Clause"], ["BSD-3-Clause", "CC-BY-4.0"],
+                                   ["BSD-2-Clause", "BSD-3-Clause"], [], ["ISC"]]
+    assert found(spark, []) == []
+
+
 def test_licence_names_across_lines(spark):
     assert found(spark, ["Creative\nCommons Attribution 4.0 International", "All rights\nreserved", "_CC\nBY 4.0_"]) == [["CC-BY-4.0"], [], ["CC-BY-4.0"]]
 
