@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopseg.llm.storage import stored
 
+#: At most so many nodes with a large share of the links are broadcast; others have under 1/1000 of them each.
+HOT_NODES = 1000
+#: Nodes that one task remembers while it thins out links.
+REMEMBERED = 1_000_000
+
 
 def connected_components(links: DataFrame, label: str) -> DataFrame:
     """Smallest reachable id of every linked node.
@@ -25,11 +32,10 @@ def connected_components(links: DataFrame, label: str) -> DataFrame:
     edges, state = _settled(edges, label)
     while True:
         both = edges.unionAll(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        roots = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"))
-        large = (both.join(roots, "high").filter("low > high")
-                 .select(F.col("low").alias("high"), F.col("root").alias("low")))
-        roots = large.groupBy("high").agg(F.min("low").alias("root"))
-        small = (large.join(roots, "high")
+        share = 2 * state[0] / HOT_NODES
+        large = stored(_rooted(both, share).filter("low > high").select(F.col("low").alias("high"), F.col("root").alias("low")),
+                       f"{label}-large")
+        small = (_rooted(large, share)
                  .select(F.explode(F.array(F.struct(F.col("high"), F.col("root").alias("low")),
                                            F.struct(F.col("low").alias("high"), F.col("root").alias("low")))).alias("e"))
                  .select("e.high", "e.low").filter("high <> low"))
@@ -39,6 +45,54 @@ def connected_components(links: DataFrame, label: str) -> DataFrame:
         state = now
 
 
+def _rooted(edges: DataFrame, share: float) -> DataFrame:
+    """Each edge with ``root``, the smallest of ``high`` and all its ``low``.
+
+    The centre of a large component holds most links. Nodes with more than ``share`` links get
+    their root by broadcast, so that no task has to read all links of one node.
+    """
+    roots = edges.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"), F.count("*").alias("n"))
+    hot = F.broadcast(roots.filter(F.col("n") > share).drop("n"))
+    others = roots.filter(F.col("n") <= share).drop("n")
+    return edges.join(hot, "high").unionByName(edges.join(hot, "high", "left_anti").join(others, "high"))
+
+
+def spanning_links(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """Of some links, those that are needed to hold their groups together."""
+    return _thinned(pairs, {})
+
+
+def _thinned(pairs: np.ndarray, above: dict[int, int]) -> list[tuple[int, int]]:
+    def top(x):
+        while (y := above.get(x, x)) != x:
+            above[x] = x = above.get(y, y)
+        return x
+
+    kept = []
+    for a, b in pairs.tolist():
+        x, y = top(a), top(b)
+        if x != y:
+            above[max(x, y)] = min(x, y)
+            kept.append((a, b))
+    return kept
+
+
+def without_needless_links(links: DataFrame) -> DataFrame:
+    """``links`` (bigint a, b) without most of those whose ends are joined by other links of the same task.
+
+    The components stay the same. A dense group leaves each task with fewer links than it has nodes.
+    """
+
+    def thin(batches):
+        above: dict[int, int] = {}
+        for batch in batches:
+            if len(above) > REMEMBERED:
+                above = {}
+            yield pd.DataFrame(_thinned(batch[["a", "b"]].to_numpy(), above), columns=["a", "b"], dtype="int64")
+
+    return links.select("a", "b").filter("a <> b").mapInPandas(thin, "a long, b long")
+
+
 def _settled(edges: DataFrame, label: str):
     edges = stored(edges.distinct(), f"{label}-links")
     mix = F.xxhash64("high", "low")

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 CHUNK, OVERLAP = 512, 64
 STEP, DIMS, FILTERS, HIDDEN = 4, 8, 32, 16
-#: Labelled texts to learn from, of each class at most, and chunks of each of them.
-TRAIN_ROWS, TRAIN_CHUNKS = 1200, 6
+#: Labelled texts to learn from, of each class at most.
+TRAIN_ROWS = 1200
+#: Chunks that go through the network together.
+TOGETHER = 64
 STEPS, BATCH, RATE, SEED = 700, 32, 3e-3, 17
 KEEP_SCORE = 0.7
 
@@ -53,6 +55,20 @@ def _forward(w: Weights, chunks: np.ndarray, starts: np.ndarray) -> dict[str, np
     return {"blocks": blocks, "conv": conv, "pooled": pooled, "hidden": hidden, "text": text, "score": score}
 
 
+def _hidden(w: Weights, chunks: np.ndarray) -> np.ndarray:
+    """Hidden features of any number of chunks, in bounded memory."""
+    return np.concatenate([_forward(w, chunks[at:at + TOGETHER], np.array([0]))["hidden"] for at in range(0, len(chunks), TOGETHER)])
+
+
+def deciding_chunks(w: Weights, texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Of each text's chunks those with the highest value of a hidden feature.
+
+    A text's score, and so its gradient, depends on these alone: at most ``HIDDEN`` chunks, however long the text.
+    """
+    ends = np.cumsum([len(c) for c in texts])[:-1]
+    return [c[np.unique(h.argmax(axis=0))] for c, h in zip(texts, np.split(_hidden(w, np.concatenate(texts)), ends))]
+
+
 def _gradients(w: Weights, chunks: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> Weights:
     """Derivatives of the mean log loss."""
     x, n = _forward(w, chunks, starts), len(chunks)
@@ -80,7 +96,7 @@ def _gradients(w: Weights, chunks: np.ndarray, starts: np.ndarray, labels: np.nd
 def train(texts: list[str | None], labels: list[int]) -> Weights:
     """Fit the network to texts and labels 0 or 1 with Adam; the same input gives the same weights.
 
-    Each step takes as many texts of either class, and ``TRAIN_CHUNKS`` random chunks of a long one.
+    Each step takes as many texts of either class and reads all of them.
     """
     rng = np.random.default_rng(SEED)
     w = new_weights(rng)
@@ -89,8 +105,7 @@ def train(texts: list[str | None], labels: list[int]) -> Weights:
     classes = [c for c in (np.flatnonzero(marks == 0), np.flatnonzero(marks == 1)) if len(c)]
     for step in range(1, 1 + STEPS * bool(classes)):
         chosen = np.concatenate([rng.choice(c, BATCH // len(classes)) for c in classes])
-        parts = [c if len(c) <= TRAIN_CHUNKS else c[np.sort(rng.choice(len(c), TRAIN_CHUNKS, replace=False))]
-                 for c in (cut[i] for i in chosen)]
+        parts = deciding_chunks(w, [cut[i] for i in chosen])
         starts = np.cumsum([0, *map(len, parts)])[:-1]
         for k, g in _gradients(w, np.concatenate(parts), starts, marks[chosen]).items():
             mean[k] += 0.1 * (g - mean[k])
@@ -100,22 +115,20 @@ def train(texts: list[str | None], labels: list[int]) -> Weights:
     return w
 
 
-def score_texts(w: Weights, texts: list[str | None], group: int = 64) -> list[float]:
+def score_texts(w: Weights, texts: list[str | None]) -> list[float]:
     """Probabilities of whole texts; chunks of several texts, or parts of a long one, go through the network together."""
     best = np.zeros((len(texts), HIDDEN), dtype=np.float32)
     waiting, owners, held = [], [], 0
 
     def flush():
         chunks, owner = np.concatenate(waiting), np.repeat(owners, [len(c) for c in waiting])
-        for at in range(0, len(chunks), group):
-            part = _forward(w, chunks[at:at + group], np.array([0]))["hidden"]
-            np.maximum.at(best, owner[at:at + group], part)
+        np.maximum.at(best, owner, _hidden(w, chunks))
 
     for i, text in enumerate(texts):
         waiting.append(chunks_of(text))
         owners.append(i)
         held += len(waiting[-1])
-        if held >= group or i == len(texts) - 1:
+        if held >= TOGETHER or i == len(texts) - 1:
             flush()
             waiting, owners, held = [], [], 0
     return (1 / (1 + np.exp(-np.clip(best @ w["out"] + w["out_bias"], -30, 30)))).astype(float).tolist()

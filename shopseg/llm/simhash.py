@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.components import connected_components
+from shopseg.llm.components import connected_components, without_needless_links
 from shopseg.llm.storage import stored
 
 BITS = 64
@@ -185,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    groups = connected_components(close_pairs(distinct, distance), "simhash")
+    groups = connected_components(without_needless_links(close_pairs(distinct, distance)), "simhash")
     named = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
     smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))

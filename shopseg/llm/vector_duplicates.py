@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.components import connected_components
+from shopseg.llm.components import connected_components, spanning_links
 from shopseg.llm.storage import stored
 from shopseg.llm.vector_graph import BATCH, VectorGraph
 
@@ -133,30 +133,12 @@ def _search(least: float):
                 groups.join(query, np.flatnonzero(mask))
         query, node = np.array(groups.links, dtype=np.int64).reshape(-1, 2).T
         links.append(np.stack([names[query], ids[node]], axis=1))
-        out = [(a, b, 0) for a, b in _forest(np.concatenate(links))] + [(a, a, n) for a, n in zip(asked["id"], counts) if n]
+        out = [(a, b, 0) for a, b in spanning_links(np.concatenate(links))] + [(a, a, n) for a, n in zip(asked["id"], counts) if n]
         return pd.DataFrame(out, columns=["a", "b", "n"])
 
     return search
 
 
-def _forest(pairs: np.ndarray) -> list[tuple[int, int]]:
-    """Of the links found in one task, those that are needed to hold its groups together."""
-    above: dict[int, int] = {}
-
-    def top(x):
-        while (y := above.get(x, x)) != x:
-            above[x] = x = above.get(y, y)
-        return x
-
-    kept = []
-    for a, b in pairs.tolist():
-        x, y = top(a), top(b)
-        if x != y:
-            above[max(x, y)] = min(x, y)
-            kept.append((a, b))
-    return kept
-
-
 def linked_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``least``.
 

@@ -1,13 +1,14 @@
 """Duplicate searches against brute force on small made-up rows."""
 
 import random
+import re
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from shopseg.llm import simhash
-from shopseg.llm.components import connected_components
+from shopseg.llm.components import connected_components, without_needless_links
 from shopseg.llm.repeated_spans import CUT_ONE_IN, without_repeats
 from shopseg.llm.vector_duplicates import linked_vectors
 
@@ -35,14 +36,46 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long"), "test").count() == 0
 
 
+def test_components_with_a_hub_and_a_dense_group(spark):
+    rnd = random.Random(12)
+    links = [(0, i) for i in range(1, 1500)] + [(3000, i) for i in range(2000, 2900)] + [(5000 + i, 5001 + i) for i in range(900)]
+    links += [(a, b) for a in range(7000, 7050) for b in range(7000, 7050) if a != b]
+    rnd.shuffle(links)
+    table = spark.createDataFrame(links, "a long, b long")
+    thin = without_needless_links(table.repartition(3))
+    assert thin.filter("a >= 7000").count() <= 3 * 49
+    expected = {n: c for n, c in groups({n for link in links for n in link}, links).items() if n != c}
+    for found in (table, thin):
+        assert {r.node: r.component for r in connected_components(found, "test").collect()} == expected
+
+
+def test_fingerprints_equal_a_plain_loop(spark):
+    from xxhash import xxh64_intdigest
+
+    rnd = random.Random(21)
+    texts = [None, "", " ", "One", "one two", "É one\x0btwo\u00a0x THREE", "a b c " * 20_000] + [
+        " ".join(rnd.choice(["Ab", "c", "ñ", "日本"]) for _ in range(rnd.randint(1, 40))) for _ in range(60)]
+
+    def plain(text):
+        lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", lowered) if w]
+        runs = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
+        hashes = [xxh64_intdigest(r.encode(), 42) for r in runs]
+        return sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r[0]: r[1] & (2**64 - 1) for r in docs.select("doc_id", simhash.simhash(F.col("text"))).collect()}
+    assert found == {i: plain(t) for i, t in enumerate(texts)}
+
+
 def test_close_fingerprints(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(-2**63, 2**63 - 1, 60, dtype=np.int64)
     prints = {int(b) for b in base}
     for b in base.tolist():
         for _ in range(6):
-            flips = sum(1 << int(k) for k in rng.choice(63, rng.integers(1, 6), replace=False))
-            prints.add(b ^ flips)
+            flips = sum(1 << int(k) for k in rng.choice(64, rng.integers(1, 6), replace=False))
+            prints.add(int(np.uint64((b ^ flips) & (2**64 - 1)).astype(np.int64)))
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     for distance in (0, 1, 3, 5):
         pairs = {tuple(r) for r in simhash.close_pairs(table, distance).collect()}

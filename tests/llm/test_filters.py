@@ -69,6 +69,28 @@ def test_network_gradients():
         w[name][at] = value
 
 
+def test_deciding_chunks_give_the_score_of_the_whole_text():
+    rng = np.random.default_rng(8)
+    w = network.new_weights(rng)
+    texts = ["".join(map(chr, rng.integers(32, 127, n))) for n in (0, 90, 4_000, 200_000)]
+    parts = network.deciding_chunks(w, [network.chunks_of(t) for t in texts])
+    assert all(len(p) <= network.HIDDEN for p in parts)
+    for text, part in zip(texts, parts):
+        whole = max_of_plain_loop(w, text)
+        assert abs(network._forward(w, part, np.array([0]))["score"][0] - whole) < 1e-5
+        assert abs(network.score_texts(w, [text])[0] - whole) < 1e-5
+
+
+def max_of_plain_loop(w, text):
+    """The network's score, one chunk and one filter position at a time."""
+    best = np.zeros(network.HIDDEN)
+    for chunk in network.chunks_of(text):
+        blocks = [np.concatenate([w["bytes"][b] for b in chunk[i:i + network.STEP]]) for i in range(0, network.CHUNK, network.STEP)]
+        seen = np.array([np.maximum(a @ w["near"] + b @ w["far"] + w["bias"], 0) for a, b in zip(blocks, blocks[1:])])
+        best = np.maximum(best, np.concatenate([seen.max(axis=0), seen.mean(axis=0)]) @ w["mix"] + w["mix_bias"])
+    return 1 / (1 + np.exp(-(best @ w["out"] + w["out_bias"][0])))
+
+
 def test_chunks_cover_whole_texts():
     for n in (0, 1, 511, 512, 513, 5000):
         text = "".join(chr(33 + i % 90) for i in range(n))
