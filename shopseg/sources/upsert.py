@@ -41,6 +41,31 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return live_rows(spark.read.parquet(path))
 
 
+def _storage_schema(data_fields: list[T.StructField]) -> T.StructType:
+    return T.StructType(data_fields + [T.StructField("_tombstone", T.BooleanType()), T.StructField("bucket", T.IntegerType())])
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A keyed table with its storage columns; empty if it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def rows_of_keys(spark: SparkSession, path: str, schema, keys: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The rows of a keyed table whose ``key`` is in ``keys``, read from the buckets of these keys only.
+
+    ``schema`` is that of the data columns, as a StructType or as text; a missing table has no rows.
+    """
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    wanted = keys.select(key).distinct().withColumn("bucket", bucket_of(key, n_buckets))
+    return live_rows(_stored(spark, path, _storage_schema(fields)).join(F.broadcast(wanted.select("bucket").distinct()), "bucket", "left_semi")
+                     .join(wanted.select(key), key, "left_semi"))
+
+
 def upsert(spark: SparkSession, path: str, changed_keys: DataFrame, new_rows: DataFrame, key, staging_root: str,
            n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Rows of ``changed_keys`` are replaced by ``new_rows`` (keys absent there are deleted).
@@ -52,14 +77,8 @@ def upsert(spark: SparkSession, path: str, changed_keys: DataFrame, new_rows: Da
     changed = changed_keys.select(*keys).distinct().withColumn("bucket", bucket_of(lead, n_buckets))
     buckets = changed.select("bucket").distinct()
     data_fields = [f for f in new_rows.schema.fields if f.name not in ("bucket", "_tombstone")]
-    schema = T.StructType(data_fields + [T.StructField("_tombstone", T.BooleanType()),
-                                         T.StructField("bucket", T.IntegerType())])
-    try:
-        current = spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = spark.createDataFrame([], schema)
+    schema = _storage_schema(data_fields)
+    current = _stored(spark, path, schema)
     current = current.filter(~F.coalesce(F.col("_tombstone"), F.lit(False)))
     kept = (current.join(F.broadcast(buckets), "bucket", "left_semi")
             .join(changed.drop("bucket"), keys, "left_anti"))

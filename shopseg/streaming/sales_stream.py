@@ -9,20 +9,18 @@ batch after a failure therefore rewrites the same files instead of adding
 copies.
 
 Running sums and distinct-product sets use Spark's streaming aggregation
-state. The per-shop set of active periods, with the shop's previous
-eligibility to emit entries and exits, is a custom state kept with
-``applyInPandasWithState``. Late rows simply update the state of their key.
+state, and new shop-months its deduplication state; what follows from them
+is counted from keyed tables. Late rows simply update the state of their key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from shopseg.operators import activity as activity_ops
 from shopseg.operators import features as feature_ops
 from shopseg.operators import quality
 from shopseg.schemas import FEATURES_SCHEMA, FEED_LINES_SCHEMA, SALES_SCHEMA
@@ -99,8 +97,9 @@ def rollup_stream(spark: SparkSession, source: DataFrame, store: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         keys = ["shop_id", "year", "month"]
         rows = batch.select(*keys, F.coalesce(F.col("_qty"), F.lit(0.0)).alias("monthly_sales_qty"),
-                            F.size("_products").cast("bigint").alias("monthly_unique_products"))
+                            F.size("_products").cast("bigint").alias("monthly_unique_products")).persist()
         upsert.upsert(spark, table, rows.select(*keys), rows, keys, f"{store}/staging")
+        rows.unpersist()
 
     run_until_caught_up(updates, f"{store}/checkpoint", sink, output_mode="update")
 
@@ -115,54 +114,49 @@ def stream_monthly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ activity and eligibility
 
-ACTIVITY_OUT = ("shop_id long, total_active_months long, avg_active_months_per_year double, "
-                "eligible boolean, was_eligible boolean")
-ACTIVITY_STATE = "periods array<int>, eligible boolean"
-
-
-def _activity_update(min_tenure_years: float, min_avg: float):
-    def update(key, pdfs, state):
-        if state.exists:
-            periods, was = state.get
-            seen = set(periods)
-        else:
-            seen, was = set(), False
-        for pdf in pdfs:
-            seen.update(int(y) * 100 + int(m) for y, m in zip(pdf["year"], pdf["month"]))
-        total = len(seen)
-        years = len({p // 100 for p in seen})
-        avg = total / years if years else 0.0
-        now = total >= 12 * min_tenure_years and avg >= min_avg
-        state.update((sorted(seen), now))
-        yield pd.DataFrame({"shop_id": [key[0]], "total_active_months": [total],
-                            "avg_active_months_per_year": [float(avg)], "eligible": [now], "was_eligible": [was]})
-    return update
-
-
-def activity_updates(source: DataFrame, min_tenure_years: float = 1, min_avg: float = 6) -> DataFrame:
-    return (sales_source.valid_sales(source).select("shop_id", "year", "month")
-            .groupBy("shop_id")
-            .applyInPandasWithState(_activity_update(min_tenure_years, min_avg), ACTIVITY_OUT, ACTIVITY_STATE,
-                                    "update", GroupStateTimeout.NoTimeout))
-
-
-def activity_stream(spark: SparkSession, source: DataFrame, store: str) -> None:
-    """Keep ``{store}/activity`` and ``{store}/eligible`` current; log entries and exits to ``{store}/events``."""
-    metrics_table, eligible_table = f"{store}/activity", f"{store}/eligible"
+def new_periods(source: DataFrame) -> DataFrame:
+    """Each (shop_id, year, month) with a usable row, once: in the batch where it first appears.
+
+    Spark's deduplication state has one small row for each shop-month, however many sales rows a shop sends.
+    """
+    return sales_source.valid_sales(source).select("shop_id", "year", "month").dropDuplicates()
+
+
+def activity_stream(spark: SparkSession, source: DataFrame, store: str, min_tenure_years: float = 1,
+                    min_avg: float = 6) -> None:
+    """Keep ``{store}/activity`` and ``{store}/eligible`` current; log entries and exits to ``{store}/events``.
+
+    New shop-months go to the keyed table ``{store}/periods``, from which the touched shops are counted again.
+    ``{store}/status`` has each shop's eligibility before and after the batch that last touched it, so a batch
+    that is repeated after a failure finds the same entries and exits.
+    """
+    periods_table, status_table = f"{store}/periods", f"{store}/status"
+    status_schema = "shop_id long, eligible boolean, was_eligible boolean, batch_id long"
+    keys = ["shop_id", "year", "month"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        metrics = batch.select("shop_id", "total_active_months", "avg_active_months_per_year")
-        upsert.upsert(spark, metrics_table, batch.select("shop_id"), metrics, "shop_id", f"{store}/staging")
-        changed = batch.filter(F.col("eligible") != F.col("was_eligible"))
-        upsert.upsert(spark, eligible_table, changed.select("shop_id"),
-                      changed.filter("eligible").select("shop_id"), "shop_id", f"{store}/staging")
-        (changed.select("shop_id", F.when(F.col("eligible"), F.lit("enter")).otherwise(F.lit("leave")).alias("event"),
-                        F.lit(batch_id).alias("batch_id"))
+        touched = batch.select("shop_id").distinct()
+        upsert.upsert(spark, periods_table, batch, batch, keys, f"{store}/staging")
+        periods = upsert.rows_of_keys(spark, periods_table, batch.schema, touched, "shop_id")
+        metrics = activity_ops.activity_metrics(activity_ops.yearly_activity(periods)).persist()
+        last = upsert.rows_of_keys(spark, status_table, status_schema, touched, "shop_id")
+        before = F.when(F.col("batch_id") == batch_id, F.col("was_eligible")).otherwise(F.col("eligible"))
+        status = (metrics.join(last.select("shop_id", before.alias("before")), "shop_id", "left")
+                  .select("shop_id", activity_ops.eligibility_condition(min_tenure_years, min_avg).alias("eligible"),
+                          F.coalesce("before", F.lit(False)).alias("was_eligible"), F.lit(batch_id).cast("long").alias("batch_id"))
+                  .persist())
+        changed = status.filter("eligible <> was_eligible")
+        (changed.select("shop_id", F.when(F.col("eligible"), F.lit("enter")).otherwise(F.lit("leave")).alias("event"), "batch_id")
          .write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id").parquet(f"{store}/events"))
-        batch.unpersist()
+        upsert.upsert(spark, f"{store}/activity", touched, metrics, "shop_id", f"{store}/staging")
+        upsert.upsert(spark, f"{store}/eligible", changed.select("shop_id"), changed.filter("eligible").select("shop_id"),
+                      "shop_id", f"{store}/staging")
+        upsert.upsert(spark, status_table, touched, status, "shop_id", f"{store}/staging")
+        for table in (status, metrics, batch):
+            table.unpersist()
 
-    run_until_caught_up(activity_updates(source), f"{store}/checkpoint", sink, output_mode="update")
+    run_until_caught_up(new_periods(source), f"{store}/checkpoint", sink)
 
 
 def stream_activity_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,7 +260,9 @@ def lag_histogram_stream(spark: SparkSession, source: DataFrame, store: str) ->
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         keys = ["year", "month", "lag_months"]
+        batch = batch.persist()
         upsert.upsert(spark, table, batch.select(*keys), batch, keys, f"{store}/staging", n_buckets=8)
+        batch.unpersist()
 
     run_until_caught_up(counts, f"{store}/checkpoint", sink, output_mode="update")
 

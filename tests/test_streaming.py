@@ -138,3 +138,23 @@ def test_stream_eligibility_enter_and_leave(spark, tmp_path):
     assert [e for e, _ in events] == ["enter", "leave"]
     metrics = upsert.read_keyed(spark, f"{store}/activity").collect()[0]
     assert metrics["total_active_months"] == 14 and abs(metrics["avg_active_months_per_year"] - 14 / 3) < 1e-12
+
+
+def test_repeated_batch_finds_the_same_entries(spark, tmp_path):
+    """A batch whose commit was lost runs again after its tables were written."""
+    import datetime as dt
+    import glob
+    # made-up sales rows: two shops, active every month of a year
+    rows = [(shop, 10, 2020, m, 5.0, dt.datetime(2021, 1, 5), "f1") for shop in (1, 2) for m in range(1, 13)]
+    schema = ("shop_id long, product_id long, year int, month int, sales_qty double, "
+              "loaded_at timestamp, source_file string")
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    spark.createDataFrame(rows + rows, schema).coalesce(1).write.parquet(f"{landing}/a")
+    st.activity_stream(spark, st.read_sales_stream(spark, f"{landing}/*"), store)
+    for path in glob.glob(f"{store}/checkpoint/commits/*") + glob.glob(f"{store}/checkpoint/commits/.*"):
+        os.remove(path)
+    st.activity_stream(spark, st.read_sales_stream(spark, f"{landing}/*"), store)
+    events = spark.read.parquet(f"{store}/events").collect()
+    assert sorted((r["shop_id"], r["event"], r["batch_id"]) for r in events) == [(1, "enter", 0), (2, "enter", 0)]
+    assert sorted(r["shop_id"] for r in upsert.read_keyed(spark, f"{store}/eligible").collect()) == [1, 2]
+    assert upsert.read_keyed(spark, f"{store}/periods").count() == 24
