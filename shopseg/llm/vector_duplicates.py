@@ -9,15 +9,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.llm.components import connected_components, spanning_links
+from shopseg.llm.components import connected_components, thinned_links
 from shopseg.llm.storage import stored
 from shopseg.llm.vector_graph import BATCH, VectorGraph
 
 MIN_COSINE = 0.95
-#: A shard's graph must fit in a task's memory; more vectors mean more shards.
-SHARD_VECTORS = 100_000
+#: A shard's graph is one row, which a task holds several times over; more vectors mean more shards.
+SHARD_VECTORS = 50_000
 LEAST_SHARDS = 4
-QUERY_VECTORS = 20_000
+QUERY_VECTORS = 50_000
+#: Queries searched at a time, so that a task never holds the links of all its queries.
+SEARCHED = 8192
 FIRST_BEAM = 12
 #: A query with more near vectors than this lies in a dense group: it is compared with its whole shard instead.
 WIDEST_BEAM = 512
@@ -82,6 +84,8 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("id", ignore_index=True)
     exact = _unit(rows["embedding"])
     graph = VectorGraph(exact.astype(np.float32))
+    # The graph's own vectors are the exact ones rounded, so they aren't stored with them.
+    graph.vectors = None
     content = pickle.dumps((graph, exact[graph.order], rows["id"].to_numpy()[graph.order], rows["copies"].to_numpy()[graph.order]))
     return pd.DataFrame({"size": [rows["size"][0]], "shard": [rows["shard"][0]], "graph": [content]})
 
@@ -110,16 +114,20 @@ def _search(least: float):
         if not len(graphs) or not len(asked):
             return pd.DataFrame({"a": [], "b": [], "n": []})
         graph, exact, ids, copies = pickle.loads(graphs["graph"][0])
+        graph.vectors = exact.astype(np.float32)
         queries, names = _unit(asked["embedding"]), asked["id"].to_numpy()
         rough = queries.astype(np.float32)
         counts, groups = np.zeros(len(asked), dtype=np.int64), _Groups(len(ids), len(asked))
-        rows, nodes, dense = find_near(graph, rough, least)
-        links, repeated = [], np.flatnonzero(copies > 1)
-        for at in range(0, len(rows), 1 << 16):
-            row, node = rows[at:at + (1 << 16)], nodes[at:at + (1 << 16)]
-            true = (np.einsum("ij,ij->i", queries[row], exact[node]) >= least) & (names[row] != ids[node])
-            np.add.at(counts, row[true], copies[node[true]])
-            links.append(np.stack([names[row[true]], ids[node[true]]], axis=1))
+        out, above, wide, repeated = [], {}, [], np.flatnonzero(copies > 1)
+        for first in range(0, len(rough), SEARCHED):
+            rows, nodes, dense = find_near(graph, rough[first:first + SEARCHED], least)
+            wide.append(first + dense)
+            for at in range(0, len(rows), 1 << 16):
+                row, node = first + rows[at:at + (1 << 16)], nodes[at:at + (1 << 16)]
+                true = (np.einsum("ij,ij->i", queries[row], exact[node]) >= least) & (names[row] != ids[node])
+                np.add.at(counts, row[true], copies[node[true]])
+                out += thinned_links(np.stack([names[row[true]], ids[node[true]]], axis=1), above)
+        dense = np.concatenate([np.zeros(0, np.int64), *wide])
         for at in range(0, len(dense), COMPARED):
             part = dense[at:at + COMPARED]
             cosines = rough[part] @ graph.vectors.T
@@ -132,8 +140,8 @@ def _search(least: float):
             for query, mask in zip(part.tolist(), near):
                 groups.join(query, np.flatnonzero(mask))
         query, node = np.array(groups.links, dtype=np.int64).reshape(-1, 2).T
-        links.append(np.stack([names[query], ids[node]], axis=1))
-        out = [(a, b, 0) for a, b in spanning_links(np.concatenate(links))] + [(a, a, n) for a, n in zip(asked["id"], counts) if n]
+        out += thinned_links(np.stack([names[query], ids[node]], axis=1), above)
+        out = [(a, b, 0) for a, b in out] + [(a, a, n) for a, n in zip(asked["id"], counts) if n]
         return pd.DataFrame(out, columns=["a", "b", "n"])
 
     return search

@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from shopseg.llm import simhash
+from shopseg.llm import simhash, vector_duplicates
 from shopseg.llm.components import connected_components, without_needless_links
 from shopseg.llm.repeated_spans import CUT_ONE_IN, without_repeats
 from shopseg.llm.vector_duplicates import linked_vectors
@@ -166,3 +168,19 @@ def test_linked_vectors_with_a_third_in_one_group(spark):
     recall = counted[own & (degree > 0)] / degree[own & (degree > 0)]
     assert (counted <= degree).all() and recall.mean() >= 0.99 and (counted[~own] == degree[~own]).mean() > 0.9
     assert np.mean([found[i].component_id == c for i, c in expected.items()]) >= 0.99
+
+
+def test_links_of_many_near_vectors_take_little_memory():
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.normal(size=(20, 16)), 150, axis=0) + 0.02 * rng.normal(size=(3000, 16))
+    rows = pd.DataFrame({"id": np.arange(3000), "embedding": list(vectors), "copies": 1, "size": 16, "shard": 0})
+    graphs = vector_duplicates._build(rows)
+    # Eight bytes for each number, and the links of a node.
+    assert len(graphs["graph"][0]) < 3000 * (16 * 8 + 130)
+    tracemalloc.start()
+    found = vector_duplicates._search(0.95)(graphs, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counts = found[found["a"] == found["b"]].set_index("a")["n"]
+    assert counts.between(149 * 0.95, 149).mean() > 0.98 and len(found) < 2 * 3000
+    assert peak < 50e6
