@@ -261,3 +261,58 @@ def test_deep_trees_are_climbed_by_jumps(spark, tmp_path):
 
     assert abs(sum(r["stability"] for r in tree.values() if r["selected"]) - best(10)) < 1e-9
     assert sorted(r["cluster"] for r in tree.values() if r["selected"]) == list(range(sum(r["selected"] for r in tree.values())))
+
+
+def test_spanning_tree_merges_many_groups_in_spark(spark, tmp_path):
+    from shopseg.operators.spanning_tree import candidate_edges_pruned
+    rng = np.random.default_rng(41)
+    x = np.vstack([rng.normal(size=(150, 3)), rng.normal(size=(90, 3)) + 9, np.repeat(rng.normal(size=(1, 3)), 30, axis=0)])
+    cored = density.core_distances(points_df(spark, x), len(x), 4, block_rows=20)
+    core = brute_core(x, 4)
+    for few in (1000, 8):
+        edges = candidate_edges_pruned(spark, cored, len(x), str(tmp_path / f"few-{few}"), block_rows=20, few_groups=few).collect()
+        # About one edge for each point, not a tree for each pair of blocks.
+        assert len(edges) < 1.5 * len(x)
+        top, weight = list(range(len(x))), 0.0
+        for e in sorted(edges, key=lambda e: e["weight"]):
+            a, b = top[e["u"]], top[e["v"]]
+            if a != b:
+                weight += e["weight"]
+                top = [a if t == b else t for t in top]
+        assert len(set(top)) == 1 and abs(weight - brute_mst_weight(x, core)) < 1e-9
+
+
+def test_neighbours_are_exact_when_a_block_is_searched_in_parts(spark, monkeypatch, caplog):
+    import logging
+
+    from shopseg.operators import blocks
+    rng = np.random.default_rng(43)
+    x = np.vstack([rng.normal(size=(200, 2)), [[1e7, -1e7]] + 1e-3 * rng.normal(size=(12, 2))])
+    monkeypatch.setattr(blocks, "GROUP_BYTES", 3000)
+    pts = points_df(spark, x)
+    with caplog.at_level(logging.INFO, logger="shopseg.operators.neighbors"):
+        found = {r["shop_id"]: r["dist"] for r in knn(pts, pts, 8, True, len(x), len(x), block_rows=12).collect()}
+    dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(dist, np.inf)
+    assert all(np.array_equal(found[i], np.sort(dist[i])[:8]) for i in range(len(x)))
+    # Tasks get whole blocks that lie near, not every query that looks into a cell.
+    compared, total = [int(w) for w in caplog.records[0].getMessage().split() if w.isdigit()]
+    assert compared < total
+
+
+def test_small_trees_are_selected_in_one_task_as_by_levels(spark, tmp_path):
+    from shopseg.operators.cluster_tree import preferred_nodes
+    rng = np.random.default_rng(47)
+    parents = {}
+    for inner in range(40):
+        open_ = [n for n in range(2 * inner + 1) if n not in parents.values()]
+        parent = int(rng.choice(open_))
+        parents |= {2 * inner + 1: parent, 2 * inner + 2: parent}
+    depth = {0: 0}
+    for node, parent in parents.items():
+        depth[node] = depth[parent] + 1
+    nodes = spark.createDataFrame([(n, parents.get(n), float(rng.integers(1, 9)), n in parents.values()) for n in depth],
+                                  "node long, parent long, stability double, split boolean")
+    depths = spark.createDataFrame(list(depth.items()), "node long, depth int")
+    one, levels = ({r[0] for r in preferred_nodes(nodes, depths, str(tmp_path / str(few)), few_nodes=few).collect()} for few in (1000, 0))
+    assert one == levels and 0 not in one
