@@ -2,12 +2,13 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopseg.functions import round2
-from shopseg.operators.features import shop_features, yoy_growth
+from shopseg.operators.features import monthly_rollup, shop_features, yoy_growth
 from shopseg.operators.stats import approx_quantiles
 from shopseg.schemas import SALES_SCHEMA
 
@@ -43,6 +44,22 @@ def test_growth_through_a_year_of_zero(spark):
     assert features_of(spark, [(2019, 1, 5.0), (2020, 1, 0.0), (2022, 1, 4.0)])["median_yoy_sales_growth"] == 0.0
 
 
+def test_products_are_counted_once_a_month(spark):
+    rows = [(1, product, 2024, 1, qty, dt.datetime(2025, 1, 1), "f")
+            for product, qty in [(None, 1.0), (7, 2.0), (7, None), (8, 3.0), (7, 4.0), (None, None)]]
+    (month,) = monthly_rollup(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
+    assert (month["monthly_sales_qty"], month["monthly_unique_products"]) == (10.0, 2)
+
+
+def test_a_task_of_the_feature_job_holds_one_sort(spark):
+    sales = spark.createDataFrame([], SALES_SCHEMA)
+    plan = shop_features(sales)._jdf.queryExecution().executedPlan().toString()
+    stages = re.split(r"Exchange hashpartitioning", plan)
+    assert [len(re.findall(r"\bSort \[", stage)) for stage in stages] == [1, 1, 0]
+    # Nothing is gathered before the first exchange: there, nearly every row would be a group.
+    assert "Aggregate" not in stages[-1]
+
+
 def test_approximate_median_of_an_even_group(spark):
     rows = spark.createDataFrame([("a", float(v)) for v in (1, 2, 10, 20)] + [("b", 7.0)], "k string, v double")
     got = {r["k"]: r["q0"] for r in approx_quantiles(rows, ["k"], "v", [0.5]).collect()}
