@@ -6,7 +6,7 @@ import pytest
 
 from shopseg.plans.features import prepare_features_from_csv
 from shopseg.schemas import FEATURES, SALES_SCHEMA
-from shopseg.sources.tables import read_partner_sales, read_sales_csv, write_csv
+from shopseg.sources.tables import ROWS_PER_FILE, read_partner_sales, read_sales_csv, write_csv
 
 
 def test_texts_and_timestamps_come_back_unchanged(spark, tmp_path):
@@ -20,6 +20,12 @@ def test_texts_and_timestamps_come_back_unchanged(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == rows
 
 
+def test_a_long_table_is_spread_over_files(spark, tmp_path):
+    write_csv(spark.range(ROWS_PER_FILE + 1).coalesce(1), str(tmp_path / "ids"))
+    rows = sorted(len(part.read_text().splitlines()) - 1 for part in (tmp_path / "ids").glob("part-*.csv"))
+    assert rows == [1, ROWS_PER_FILE]
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("note,month,shop_id,sales_qty,year,product_id\n"
                                         "x,1,007,2.5,2024,A1\ny,2,,NaN,2024,\n")
