@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopseg.functions import round2
-from shopseg.operators.features import monthly_rollup, shop_features, yoy_growth
+from shopseg.operators.features import monthly_rollup, monthly_snapshots, shop_features, yoy_growth
 from shopseg.operators.stats import approx_quantiles
 from shopseg.schemas import SALES_SCHEMA
 
@@ -60,6 +60,16 @@ def test_a_task_of_the_feature_job_holds_one_sort(spark):
     assert "Aggregate" not in stages[-1]
 
 
+def test_snapshots_know_the_rows_loaded_before(spark):
+    rows = [(1, product, 2020, 1, qty, dt.datetime(loaded, 6, 1), "f")
+            for product, qty, loaded in [(7, 2.0, 2020), (8, None, 2022), (7, 4.0, 2022), (9, 1.0, 2024), (None, 1.0, 2020)]]
+    months = monthly_snapshots(spark.createDataFrame(rows, SALES_SCHEMA), 2020, 2024)
+    # Sales rows and their counts move once, not once for each count and snapshot.
+    assert months._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r["as_of"].year: (r["monthly_sales_qty"], r["monthly_unique_products"]) for r in months.collect()}
+    assert got == {2021: (3.0, 1), 2022: (3.0, 1), 2023: (7.0, 2), 2024: (7.0, 2)}
+
+
 def test_approximate_median_of_an_even_group(spark):
     rows = spark.createDataFrame([("a", float(v)) for v in (1, 2, 10, 20)] + [("b", 7.0)], "k string, v double")
     got = {r["k"]: r["q0"] for r in approx_quantiles(rows, ["k"], "v", [0.5]).collect()}
