@@ -146,8 +146,9 @@ def carry_over_segment_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_exemplars(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most central shops of each latent cluster with their features; only their sales are aggregated."""
     central = segments.exemplars(_latest(spark, base_dir))
-    rows = _valid(spark, base_dir).join(central, "shop_id", "left_semi")
-    return (central.join(feature_ops.shop_features(rows), "shop_id", "left")
+    known = _valid(spark, base_dir)
+    rows = known.join(central, "shop_id", "left_semi")
+    return (central.join(feature_ops.shop_features(rows, tasks=feature_ops.tasks_for(known)), "shop_id", "left")
             .select("latent_cluster", "shop_id", "latent_cluster_strength", *FEATURES))
 
 

@@ -33,9 +33,9 @@ def scoring_stream(spark: SparkSession, lines: DataFrame, history: DataFrame, pa
             changed.unpersist()
             return
         ingested = spark.read.parquet(f"{store}/history").drop("batch_id")
-        rows = sales_source.valid_sales(history.unionByName(ingested.select(*history.columns))).join(
-            changed, "shop_id", "left_semi")
-        table = feature_ops.shop_features(rows, eligible_only=True)
+        known = sales_source.valid_sales(history.unionByName(ingested.select(*history.columns)))
+        rows = known.join(changed, "shop_id", "left_semi")
+        table = feature_ops.shop_features(rows, eligible_only=True, tasks=feature_ops.tasks_for(known))
         matrix = to_feature_matrix(table, order)
         scaled = ae.complete_vectors(scaling.apply_scaler(matrix, params), "scaled")
         latent = ae.encode(scaled, weights).withColumnRenamed("latent", "vector")

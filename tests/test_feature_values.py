@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopseg.functions import round2
+from shopseg.operators import features
 from shopseg.operators.features import monthly_rollup, monthly_snapshots, shop_features, yoy_growth
 from shopseg.operators.stats import approx_quantiles
 from shopseg.schemas import SALES_SCHEMA
@@ -51,6 +52,19 @@ def test_products_are_counted_once_a_month(spark):
     assert (month["monthly_sales_qty"], month["monthly_unique_products"]) == (10.0, 2)
 
 
+def test_a_longer_history_is_divided_among_more_tasks(spark, monkeypatch):
+    rows = [(shop, 1, 2024, month, 1.0, dt.datetime(2025, 1, 1), "f") for shop in range(20) for month in range(1, 13)]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 12)
+    assert monthly_rollup(sales).rdd.getNumPartitions() == 20
+    assert shop_features(sales).count() == 20
+    # With very many rows tasks get more of them first, and then their number grows again.
+    monkeypatch.setattr(features, "DIRECT_TASKS", 5)
+    monkeypatch.setattr(features, "MOST_ROWS_PER_TASK", 60)
+    assert features.tasks_for(sales) == 5
+    assert features.tasks_for(sales.union(sales)) == 8
+
+
 def test_a_task_of_the_feature_job_holds_one_sort(spark):
     sales = spark.createDataFrame([], SALES_SCHEMA)
     plan = shop_features(sales)._jdf.queryExecution().executedPlan().toString()
