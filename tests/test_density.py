@@ -316,3 +316,20 @@ def test_small_trees_are_selected_in_one_task_as_by_levels(spark, tmp_path):
     depths = spark.createDataFrame(list(depth.items()), "node long, depth int")
     one, levels = ({r[0] for r in preferred_nodes(nodes, depths, str(tmp_path / str(few)), few_nodes=few).collect()} for few in (1000, 0))
     assert one == levels and 0 not in one
+
+
+def test_points_are_joined_inside_their_blocks_first(spark, tmp_path, monkeypatch):
+    from shopseg.operators import spanning_tree
+    from shopseg.operators.hierarchy import merge_hierarchy
+    rng = np.random.default_rng(53)
+    x = np.vstack([rng.normal(size=(300, 2)), rng.normal(size=(200, 2)) + 7])
+    cored = density.core_distances(points_df(spark, x), len(x), 10, block_rows=50)
+
+    def unexpected(*_):
+        raise AssertionError("too many groups are left for merging them outside Spark")
+
+    monkeypatch.setattr(spanning_tree, "connected_components", unexpected)
+    edges = spanning_tree.candidate_edges_pruned(spark, cored, len(x), str(tmp_path / "few"), block_rows=50, few_groups=len(x) // 3)
+    tree = merge_hierarchy(spark, edges, str(tmp_path / "tree"), len(x) + 1)["mst"].collect()
+    assert len(tree) == len(x) - 1
+    assert abs(sum(e["weight"] for e in tree) - brute_mst_weight(x, brute_core(x, 10))) < 1e-9
