@@ -202,7 +202,7 @@ def features_stream(spark: SparkSession, source: DataFrame, store: str, n_bucket
             monthly = upsert.live_rows(spark.read.parquet(monthly_table).filter(F.col("bucket").isin(buckets))
                                        .join(changed.select("shop_id"), "shop_id", "left_semi"))
             fresh = feature_ops.select_features(
-                feature_ops.behaviour_from_monthly(feature_ops.by_shop(monthly)), eligible_only=True,
+                feature_ops.behaviour_from_monthly(feature_ops.by_shop(monthly, feature_ops.tasks_for(monthly))), eligible_only=True,
                 min_tenure_years=min_tenure_years, min_avg_active_months_per_year=min_avg)
             upsert.upsert(spark, table, changed.select("shop_id"), fresh, "shop_id", f"{store}/staging", n_buckets)
         rows.unpersist()

@@ -158,3 +158,23 @@ def test_repeated_batch_finds_the_same_entries(spark, tmp_path):
     assert sorted((r["shop_id"], r["event"], r["batch_id"]) for r in events) == [(1, "enter", 0), (2, "enter", 0)]
     assert sorted(r["shop_id"] for r in upsert.read_keyed(spark, f"{store}/eligible").collect()) == [1, 2]
     assert upsert.read_keyed(spark, f"{store}/periods").count() == 24
+
+
+def test_stream_divides_months_among_tasks_by_their_number(spark, tmp_path, monkeypatch):
+    from shopseg.schemas import SALES_SCHEMA
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 100)
+    rows = spark.range(600).select(
+        (F.col("id") % 25).alias("shop_id"), F.lit(1).alias("product_id"), (F.floor(F.col("id") / 300) + 2020).alias("year"),
+        (F.floor(F.col("id") / 25) % 12 + 1).alias("month"), F.lit(2.0).alias("sales_qty"),
+        F.lit("2023-01-01").alias("loaded_at"), F.lit("made_up.csv").alias("source_file"))
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA]).coalesce(1).write.parquet(str(tmp_path / "sales"))
+    tasks, build = [], features.behaviour_from_monthly
+
+    def counted(monthly):
+        tasks.append(monthly.rdd.getNumPartitions())
+        return build(monthly)
+
+    monkeypatch.setattr(features, "behaviour_from_monthly", counted)
+    st.features_stream(spark, st.read_sales_stream(spark, str(tmp_path / "sales")), str(tmp_path / "store"))
+    assert tasks == [6]
+    assert upsert.read_keyed(spark, f"{tmp_path}/store/features").count() == 25
